@@ -34,9 +34,11 @@ from halfstar.operators.tags import items_with_tags, tag_sums_from_items
 ITEM_PENALTY = 2.3
 TAG_PENALTY = 4.3
 
-# The seven models: label -> (item penalty, tag penalty, residual) where
-# residual is 'raw' for p(u; 0, 0), 'fitted' for p(u; Li, Lt), and None when
-# the model does not use the term.
+# Labels of the seven models that ``AdditiveModel.score`` predicts:
+# A mu; B mu + b(i;0); C the user's mean;
+# 1 mu + b(i;0) + A(u,i;0) + p(u;0,0);   2 as 1 with b(i;Li);
+# 3 as 2 with A(u,i;Lt);                 4 as 3 with p(u;Li,Lt).
+# Models 1 to 4 are limited to the rating scale.
 MODELS = ["A", "B", "C", "1", "2", "3", "4"]
 
 
@@ -199,6 +201,8 @@ class AdditiveModel:
                                   F.col("tag_effects").alias("_tag_effects"))
         mu = F.lit(self.mu)
         x = (rows.join(items, "film_id", "left").join(users, "user_id", "left")
+             .withColumn("_film_seen", F.col("_b").isNotNull())
+             .withColumn("_user_seen", F.col("_user_mean").isNotNull())
              .withColumn("_b_raw", F.coalesce("_b_raw", F.lit(0.0)))
              .withColumn("_b", F.coalesce("_b", F.lit(0.0)))
              .withColumn("_p_raw", F.coalesce("_p_raw", F.lit(0.0)))
