@@ -9,12 +9,13 @@ The order depends only on row values, so the result does not depend on
 partitioning or row order, and a retried task reproduces it.
 
 A window over a whole stratum would put up to a quarter of all rows in one
-task. Instead each row gets a bucket from the first four hex digits of its
-md5. Counting rows per (stratum, bucket) gives a table of at most 4 x 65536
-rows; running sums over it locate, per stratum, the one bucket where the
-cutoff falls. Rows in earlier buckets are held and rows in later buckets are
-kept without sorting; only the boundary bucket (about n / 65536 rows per
-stratum) is ranked exactly.
+task. Instead each row gets a bucket from the first hex digits of its md5,
+as many digits as keep a bucket near ``BOUNDARY_ROWS`` rows (one digit for a
+million rows, five for a trillion). Counting rows per (stratum, bucket) gives
+a small table; running sums over it locate, per stratum, the one bucket
+where the cutoff falls. Rows in earlier buckets are held and rows in later
+buckets are kept without sorting; only the boundary bucket is ranked
+exactly, in one task per stratum.
 """
 
 from __future__ import annotations
@@ -25,19 +26,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import split_order_key
+from halfstar.session import materialize
 
-BUCKET_HEX_DIGITS = 4
+# Row count assumed when the caller gives breaks but no count.
+MAX_ROWS_HINT = 10 ** 12
+# Target rows in the boundary bucket that one task ranks exactly.
+BOUNDARY_ROWS = 1_000_000
+MAX_HEX_DIGITS = 6
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
 def rating_breaks(df: DataFrame, target: str = "rating") -> list[float]:
-    """Distinct values of the type-7 five-number summary of ``target``.
-    Spark's exact percentile keeps one counter per distinct value, so this
-    stays small for a rating scale."""
-    row = df.agg(F.percentile(target, PROBABILITIES).alias("q")).first()
+    """Distinct values of the type-7 five-number summary of ``target``."""
+    return summary_and_count(df, target)[0]
+
+
+def summary_and_count(df: DataFrame, target: str = "rating") -> tuple[list[float], int]:
+    """(breaks, row count) in one aggregate. Spark's exact percentile keeps
+    one counter per distinct value, so it stays small for a rating scale."""
+    row = df.agg(F.percentile(target, PROBABILITIES).alias("q"), F.count(F.lit(1)).alias("n")).first()
     if row["q"] is None:
-        return []
-    return sorted(set(float(v) for v in row["q"]))
+        return [], 0
+    return sorted(set(float(v) for v in row["q"])), int(row["n"])
+
+
+def bucket_digits(n_rows: int) -> int:
+    """Hex digits of the md5 prefix so that a bucket holds about
+    BOUNDARY_ROWS rows."""
+    digits = 1
+    while digits < MAX_HEX_DIGITS and n_rows / (16 ** digits) > BOUNDARY_ROWS:
+        digits += 1
+    return digits
 
 
 def stratum_of(target: str, breaks: list[float]):
@@ -53,16 +72,17 @@ def stratum_of(target: str, breaks: list[float]):
 
 
 def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
-                 breaks: list[float], target: str) -> DataFrame:
+                 breaks: list[float], target: str, n_rows: int) -> DataFrame:
     """Rows of ``df`` once per fold with ``fold`` and ``held``."""
-    fold_col = F.explode(F.array(*[F.lit(k) for k in sorted(seeds)])).alias("fold")
-    seed_expr = F.lit(None).cast("int")
-    for k, s in seeds.items():
-        seed_expr = F.when(F.col("fold") == k, F.lit(s)).otherwise(seed_expr)
+    digits = bucket_digits(n_rows)
+    folds = sorted(seeds)
+    fold_col = F.explode(F.array(*[F.lit(k) for k in folds])).alias("fold")
+    seed_of_fold = F.element_at(F.array(*[F.lit(seeds[k]) for k in folds]),
+                                F.array_position(F.array(*[F.lit(k) for k in folds]), F.col("fold")).cast("int"))
     x = (df.select("*", fold_col)
          .withColumn("_stratum", stratum_of(target, breaks))
-         .withColumn("_key", split_order_key(seed_expr))
-         .withColumn("_bucket", F.conv(F.substring("_key", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")))
+         .withColumn("_key", split_order_key(seed_of_fold))
+         .withColumn("_bucket", F.conv(F.substring("_key", 1, digits), 16, 10).cast("int")))
     counts = x.groupBy("fold", "_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("fold", "_stratum").orderBy("_bucket")
     cum = (counts.withColumn("_after", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -70,23 +90,17 @@ def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
            .withColumn("_cut", F.ceil(F.col("_total") * F.lit(float(fraction))))
            .withColumn("_before", F.col("_after") - F.col("_c")))
     # One boundary bucket per (fold, stratum): the first whose running count
-    # reaches the cutoff. A cutoff of 0 holds nothing.
+    # reaches the cutoff; a cutoff of 0 has none and holds nothing. The table
+    # has at most folds x 4 rows, so it is broadcast.
     boundary = (cum.where((F.col("_before") < F.col("_cut")) & (F.col("_after") >= F.col("_cut")))
                 .select("fold", "_stratum", F.col("_bucket").alias("_bb"),
                         (F.col("_cut") - F.col("_before")).alias("_left")))
-    rows = boundary.collect()  # at most folds x 4 rows
-    bb_expr = F.lit(-1)
-    left_expr = F.lit(0)
-    for r in rows:
-        cond = (F.col("fold") == r["fold"]) & (F.col("_stratum") == r["_stratum"])
-        bb_expr = F.when(cond, F.lit(int(r["_bb"]))).otherwise(bb_expr)
-        left_expr = F.when(cond, F.lit(int(r["_left"]))).otherwise(left_expr)
-    x = x.withColumn("_bb", bb_expr).withColumn("_left", left_expr)
-    settled = x.where(F.col("_bucket") != F.col("_bb")).withColumn("held", F.col("_bucket") < F.col("_bb"))
+    x = x.join(F.broadcast(boundary), ["fold", "_stratum"], "left")
+    at_boundary = F.coalesce(F.col("_bucket") == F.col("_bb"), F.lit(False))
+    settled = x.where(~at_boundary).withColumn("held", F.coalesce(F.col("_bucket") < F.col("_bb"), F.lit(False)))
     order = Window.partitionBy("fold", "_stratum").orderBy(
         "_key", "user_id", "film_id", F.col("ts").asc_nulls_first(), target)
-    ranked = (x.where(F.col("_bucket") == F.col("_bb"))
-              .withColumn("held", F.row_number().over(order) <= F.col("_left")))
+    ranked = x.where(at_boundary).withColumn("held", F.row_number().over(order) <= F.col("_left"))
     return settled.unionByName(ranked).drop("_stratum", "_key", "_bucket", "_bb", "_left")
 
 
@@ -94,8 +108,11 @@ def stratified_split(df: DataFrame, seed: int = 1, fraction: float = 0.1,
                      target: str = "rating", breaks: list[float] | None = None) -> DataFrame:
     """``df`` with a boolean ``held``: the seeded holdout of ceil(n x fraction)
     rows per stratum. ``df`` needs user_id, film_id, ts and ``target``."""
-    b = breaks if breaks is not None else rating_breaks(df, target)
-    return _split_folds(df, {0: seed}, fraction, b, target).drop("fold")
+    if breaks is None:
+        breaks, n = summary_and_count(df, target)
+    else:
+        n = MAX_ROWS_HINT
+    return _split_folds(df, {0: seed}, fraction, breaks, target, n).drop("fold")
 
 
 def repeated_holdout(df: DataFrame, folds: int = 10, first_seed: int = 201,
@@ -104,7 +121,8 @@ def repeated_holdout(df: DataFrame, folds: int = 10, first_seed: int = 201,
     first_seed + k - 1; strata come from all of ``df``. One row per fold and
     input row, with ``fold`` and ``held``."""
     seeds = {k: first_seed + k - 1 for k in range(1, folds + 1)}
-    return _split_folds(df, seeds, fraction, rating_breaks(df, target), target) \
+    breaks, n = summary_and_count(df, target)
+    return _split_folds(df, seeds, fraction, breaks, target, n) \
         .withColumn("fold", F.col("fold").cast("int"))
 
 
@@ -128,7 +146,10 @@ def three_way_split(valid: DataFrame, validation_seed: int = 1, validation_fract
     """Label each valid rating 'train', 'test' or 'validation': a repaired
     holdout for validation, then an unrepaired holdout of the rest for test,
     with strata recomputed on the rest."""
-    first = repair_holdout(stratified_split(valid, validation_seed, validation_fraction))
+    # The second split reads the first one several times; writing it to the
+    # shared folder cuts the lineage so it is computed once.
+    first = materialize(repair_holdout(stratified_split(valid, validation_seed, validation_fraction)),
+                        "first-split")
     validation = first.where(F.col("side") == "validation").drop("side")
     dev = first.where(F.col("side") == "dev").drop("side")
     second = stratified_split(dev, test_seed, test_fraction)
