@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import tags
 from halfstar.operators.model import train_totals
-from halfstar.plans.common import films, train_ratings
+from halfstar.plans.common import MODEL_CTES, TRAIN_CTE, films, train_ratings
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,16 @@ FROM (SELECT film_id, string_split(genres, '|') AS genres_list,
              unnest(range(1, len(string_split(genres, '|')) + 1)) AS pos
       FROM films WHERE genres IS NOT NULL)
 """
+
+TAG_MEANS_SQL = ("WITH " + MODEL_CTES +
+                 " SELECT genre, n AS n_ratings, g AS mean_rating FROM tag_means")
+
+SINGLE_TAG_VOCABULARY_SQL = ("WITH " + TRAIN_CTE + """
+SELECT f.genres AS genre, count(*) AS n_ratings
+FROM train t JOIN films f ON t.film_id = f.film_id
+WHERE f.genres IS NOT NULL AND strpos(f.genres, '|') = 0
+GROUP BY f.genres""")
+
+ITEM_TAG_PRIOR_SQL = ("WITH " + MODEL_CTES + """
+SELECT b.film_id, count(*) AS n_tags, avg(tm.g) AS tag_mean, avg(tm.g) - (SELECT mu FROM mu) AS effect
+FROM bridge b JOIN tag_means tm ON tm.genre = b.genre GROUP BY b.film_id""")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import guard_side, release_year, shrunk, utc_year
 from halfstar.operators.model import ITEM_PENALTY, TAG_PENALTY, fit_parts, residual_rows, train_totals, user_table
 from halfstar.operators.tags import item_sums
-from halfstar.plans.common import films, train_ratings
+from halfstar.plans.common import MODEL_CTES, TRAIN_CTE, films, train_ratings
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +136,52 @@ def rating_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum(F.col("s") - F.col("n") * (F.lit(mu) + F.col("b"))).alias("s"))
             .select("rating_year", F.col("n").cast("bigint").alias("n_ratings"),
                     (F.col("s") / F.col("n")).alias("effect")))
+
+
+GLOBAL_MEAN_SQL = "WITH " + TRAIN_CTE + " SELECT mu, n AS n_ratings FROM mu"
+
+ITEM_EFFECTS_SQL = ("WITH " + MODEL_CTES +
+                    " SELECT film_id, n AS n_ratings, m AS mean_rating, m - (SELECT mu FROM mu) AS effect FROM item_eff")
+
+USER_EFFECTS_SQL = ("WITH " + TRAIN_CTE +
+                    " SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,"
+                    " avg(rating) - (SELECT mu FROM mu) AS effect FROM train GROUP BY user_id")
+
+ITEM_EFFECTS_SHRUNK_SQL = ("WITH " + MODEL_CTES +
+                           " SELECT film_id, n AS n_ratings, b0 AS raw_effect, b23 AS effect FROM item_eff")
+
+USER_TAG_EFFECTS_SQL = ("WITH " + MODEL_CTES +
+                        " SELECT user_id, genre, n AS n_ratings, m AS mean_rating, a0 AS effect FROM ut")
+
+USER_TAG_EFFECTS_SHRUNK_SQL = ("WITH " + MODEL_CTES +
+                               " SELECT user_id, genre, n AS n_ratings, a0 AS raw_effect, a43 AS effect FROM ut")
+
+RATING_RESIDUALS_SQL = ("WITH " + MODEL_CTES + """
+SELECT user_id, film_id, rating, ts, b23 AS item_effect, a43 AS tag_effect, q1 AS partial,
+       rating - q1 AS residual,
+       CASE WHEN q1 > 5 THEN 'high' WHEN q1 < 0.5 THEN 'low' ELSE 'none' END AS guard
+FROM resid""")
+
+USER_RESIDUALS_SQL = ("WITH " + MODEL_CTES +
+                      " SELECT user_id, n AS n_ratings, g0 AS n_guarded, p0 AS effect FROM users")
+
+USER_RESIDUALS_ADJUSTED_SQL = ("WITH " + MODEL_CTES +
+                               " SELECT user_id, n AS n_ratings, g1 AS n_guarded, p1 AS effect FROM users")
+
+GUARD_COUNTS_SQL = ("WITH " + MODEL_CTES + """
+SELECT 'raw' AS effects, 'high' AS side, count(*) FILTER (WHERE q0 > 5) AS n_rows FROM resid
+UNION ALL SELECT 'raw', 'low', count(*) FILTER (WHERE q0 < 0.5) FROM resid
+UNION ALL SELECT 'shrunk', 'high', count(*) FILTER (WHERE q1 > 5) FROM resid
+UNION ALL SELECT 'shrunk', 'low', count(*) FILTER (WHERE q1 < 0.5) FROM resid""")
+
+RELEASE_YEAR_EFFECTS_SQL = ("WITH " + MODEL_CTES + r"""
+SELECT CAST(NULLIF(regexp_extract(f.title, '\((\d{4})\)[ \t]*$', 1), '') AS INTEGER) AS release_year,
+       count(*) AS n_ratings, avg(t.rating - mu.mu - ie.b23) AS effect
+FROM train t JOIN item_eff ie ON t.film_id = ie.film_id LEFT JOIN films f ON f.film_id = t.film_id, mu
+GROUP BY 1""")
+
+RATING_YEAR_EFFECTS_SQL = ("WITH " + MODEL_CTES + """
+SELECT CAST(year(make_date(1970, 1, 1) + CAST(floor(t.ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+       count(*) AS n_ratings, avg(t.rating - mu.mu - ie.b23) AS effect
+FROM train t JOIN item_eff ie ON t.film_id = ie.film_id, mu
+GROUP BY 1""")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.plans.common import LINES_CTES, TRAIN_CTE
+
 from halfstar.operators import quality
 from halfstar.session import run_folder
 from halfstar.sources.lines import parse_film_lines, parse_rating_lines
@@ -53,3 +55,48 @@ def rating_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, film) pairs rated more than once, and how their rows differ."""
     return quality.duplicate_pairs(read_ratings(spark, data_dir))
+
+
+INGEST_RATING_LINES_SQL = "WITH " + LINES_CTES + " SELECT * FROM accepted"
+
+INGEST_FILM_LINES_SQL = r"""
+WITH c AS (SELECT file_name, line_no,
+                  regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS t FROM film_lines),
+p AS (SELECT file_name, line_no, t, strpos(t, '::') AS i1 FROM c),
+q AS (SELECT file_name, line_no, t, i1,
+             CASE WHEN i1 = 0 THEN 0 ELSE strpos(substr(t, i1 + 2), '::') END AS j FROM p),
+r AS (SELECT file_name, line_no,
+             CASE WHEN i1 = 0 THEN t ELSE substr(t, 1, i1 - 1) END AS id_text,
+             CASE WHEN i1 = 0 THEN '' WHEN j = 0 THEN substr(t, i1 + 2)
+                  ELSE substr(t, i1 + 2, j - 1) END AS title,
+             CASE WHEN i1 = 0 OR j = 0 THEN '' ELSE substr(t, i1 + 2 + j + 1) END AS genres
+      FROM q),
+s AS (SELECT *, regexp_replace(id_text, '^[ \t]+|[ \t]+$', '', 'g') AS idt FROM r)
+SELECT file_name, line_no, TRY_CAST(idt AS BIGINT) AS film_id, title, genres FROM s
+WHERE regexp_full_match(idt, '-?[0-9]+') AND TRY_CAST(idt AS BIGINT) IS NOT NULL
+"""
+
+BUILD_INTERACTIONS_SQL = ("WITH " + TRAIN_CTE + """
+SELECT t.user_id, t.film_id, t.rating, t.ts, f.title, f.genres
+FROM train t LEFT JOIN films f ON t.film_id = f.film_id""")
+
+RATING_QUALITY_SUMMARY_SQL = """
+WITH g AS (SELECT user_id, film_id, rating, ts, count(*) AS c FROM ratings GROUP BY ALL),
+p AS (SELECT user_id, film_id, count(*) AS c FROM ratings GROUP BY ALL)
+SELECT 'null_rating' AS issue, count(*) FILTER (WHERE rating IS NULL) AS n_rows FROM ratings
+UNION ALL SELECT 'nan_rating', count(*) FILTER (WHERE isnan(rating)) FROM ratings
+UNION ALL SELECT 'bad_rating', count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)
+    AND (rating < 0.5 OR rating > 5 OR rating * 2 <> floor(rating * 2))) FROM ratings
+UNION ALL SELECT 'null_ts', count(*) FILTER (WHERE ts IS NULL) FROM ratings
+UNION ALL SELECT 'unknown_film', count(*) FROM ratings WHERE film_id NOT IN (SELECT film_id FROM films)
+UNION ALL SELECT 'exact_repeat', coalesce(sum(c - 1), 0) FROM g
+UNION ALL SELECT 'repeated_pair', coalesce(sum(c) FILTER (WHERE c > 1), 0) FROM p
+"""
+
+DUPLICATE_PAIRS_SQL = """
+WITH g AS (SELECT user_id, film_id, rating, ts, count(*) AS c FROM ratings GROUP BY ALL)
+SELECT user_id, film_id, sum(c) AS n_rows, count(*) AS n_distinct_rows,
+       count(DISTINCT rating) FILTER (WHERE NOT isnan(rating)) AS n_ratings,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM g GROUP BY user_id, film_id HAVING sum(c) >= 2
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import rmse, split_tags
 from halfstar.operators.model import MODELS, AdditiveModel
 from halfstar.operators.profiles import BANDS, activity_band_of, user_activity
-from halfstar.plans.common import films, labelled_rows, new_rating_rows, train_ratings
+from halfstar.plans.common import (SCORED_CTES, films, labelled_rows, model_rmse_sql, new_rating_rows,
+                                   prediction_sql, train_ratings)
 from halfstar.session import run_folder
 
 LINE_COLUMNS = ["file_name", "line_no", "user_id", "film_id", "rating"]
@@ -151,3 +152,48 @@ def fit_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     m = fitted_model(spark, data_dir)
     reloaded = m.save(out_dir or run_folder(spark, "final-model"))
     return reloaded.lookup_table()
+
+
+PREDICT_GLOBAL_MEAN_SQL = prediction_sql("pred_a")
+PREDICT_ITEM_MEAN_SQL = prediction_sql("pred_b")
+PREDICT_USER_MEAN_SQL = prediction_sql("pred_c")
+PREDICT_UNSHRUNK_SQL = prediction_sql("pred_1")
+PREDICT_ITEM_SHRUNK_SQL = prediction_sql("pred_2")
+PREDICT_BOTH_SHRUNK_SQL = prediction_sql("pred_3")
+PREDICT_FINAL_SQL = prediction_sql("pred_4")
+
+COMPARE_MODELS_ON_LINES_SQL = model_rmse_sql(SCORED_CTES, "scored")
+
+CLAMP_COUNTS_SQL = ("WITH " + SCORED_CTES + """
+SELECT 'high' AS side, count(*) FILTER (WHERE u_4 > 5) AS n_rows FROM scored
+UNION ALL SELECT 'low', count(*) FILTER (WHERE u_4 < 0.5) FROM scored""")
+
+COLD_START_BREAKDOWN_SQL = ("WITH " + SCORED_CTES + """,
+cases AS (SELECT * FROM (VALUES ('both_seen'), ('new_user'), ('new_film'), ('both_new')) v(case_name)),
+labelled AS (SELECT CASE WHEN user_seen AND film_seen THEN 'both_seen' WHEN film_seen THEN 'new_user'
+                         WHEN user_seen THEN 'new_film' ELSE 'both_new' END AS case_name, rating, pred_4
+             FROM scored)
+SELECT c.case_name AS "case", count(l.rating) AS n_rows, sqrt(avg(power(l.rating - l.pred_4, 2))) AS rmse
+FROM cases c LEFT JOIN labelled l ON l.case_name = c.case_name GROUP BY c.case_name""")
+
+RMSE_BY_GENRE_SQL = ("WITH " + SCORED_CTES + """,
+dg AS (SELECT DISTINCT film_id, genre FROM film_tags),
+x AS (SELECT s.rating, s.pred_4, dg.genre FROM scored s LEFT JOIN dg ON dg.film_id = s.film_id)
+SELECT genre, count(*) AS n_rows, sqrt(avg(power(rating - pred_4, 2))) AS rmse FROM x GROUP BY genre""")
+
+RMSE_BY_ACTIVITY_BAND_SQL = ("WITH " + SCORED_CTES + """,
+act AS (SELECT user_id, count(*) AS c FROM train GROUP BY user_id),
+qs AS (SELECT quantile_cont(c, 0.25) AS q1, quantile_cont(c, 0.5) AS q2, quantile_cont(c, 0.75) AS q3 FROM act),
+band AS (SELECT user_id, CASE WHEN c <= q1 THEN 'Low' WHEN c <= q2 THEN 'Medium' WHEN c <= q3 THEN 'High'
+                              ELSE 'Very High' END AS band FROM act, qs),
+bands AS (SELECT * FROM (VALUES ('Low'), ('Medium'), ('High'), ('Very High'), ('Unseen')) v(band)),
+x AS (SELECT coalesce(b.band, 'Unseen') AS band, s.rating, s.pred_4 FROM scored s LEFT JOIN band b ON b.user_id = s.user_id)
+SELECT bs.band, count(x.rating) AS n_rows, sqrt(avg(power(x.rating - x.pred_4, 2))) AS rmse
+FROM bands bs LEFT JOIN x ON x.band = bs.band GROUP BY bs.band""")
+
+EXPLAIN_PREDICTION_SQL = ("WITH " + SCORED_CTES + """
+SELECT s.file_name, s.line_no, CAST(b.pos AS INTEGER) AS pos, b.genre, s.mu, s.b23 AS item_effect,
+       CASE WHEN b.genre IS NULL THEN NULL ELSE coalesce(ut.a43, 0) END AS genre_effect,
+       s.a43 AS tag_effect, s.p1 AS user_effect, s.pred_4 AS prediction
+FROM scored s LEFT JOIN bridge b ON b.film_id = s.film_id
+LEFT JOIN ut ON ut.user_id = s.user_id AND ut.genre = b.genre""")
