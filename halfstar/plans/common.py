@@ -64,7 +64,7 @@ train AS (
 mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM train)
 """
 
-MODEL_CTES = TRAIN_CTE + r""",
+EFFECT_CTES = r"""
 film_tags AS (
   SELECT film_id, unnest(string_split(genres, '|')) AS genre,
          unnest(range(1, len(string_split(genres, '|')) + 1)) AS pos
@@ -106,6 +106,8 @@ users AS (
   FROM resid GROUP BY user_id)
 """
 
+MODEL_CTES = TRAIN_CTE + "," + EFFECT_CTES
+
 LINES_CTES = r"""
 rl AS (SELECT file_name, line_no, line,
               string_split(regexp_replace(line, '\r$', ''), '::') AS f FROM rating_lines),
@@ -127,21 +129,26 @@ accepted AS (
     AND rating >= 0.5 AND rating <= 5 AND rating * 2 = floor(rating * 2))
 """
 
-SCORED_CTES = MODEL_CTES + "," + LINES_CTES + r""",
+def score_ctes(rows: str, keys: list[str]) -> str:
+    """CTEs scoring table ``rows`` (unique in ``keys``) with the model CTEs;
+    the last, ``scored``, has the terms, u_* and pred_* columns."""
+    key_list = ", ".join(f"a.{k}" for k in keys)
+    key_join = " AND ".join(f"la.{k} = a.{k}" for k in keys)
+    return f"""
 line_a AS (
-  SELECT a.file_name, a.line_no, avg(coalesce(ut.a0, 0)) AS a0, avg(coalesce(ut.a43, 0)) AS a43
-  FROM accepted a JOIN bridge b ON a.film_id = b.film_id
+  SELECT {key_list}, avg(coalesce(ut.a0, 0)) AS a0, avg(coalesce(ut.a43, 0)) AS a43
+  FROM {rows} a JOIN bridge b ON a.film_id = b.film_id
   LEFT JOIN ut ON ut.user_id = a.user_id AND ut.genre = b.genre
-  GROUP BY a.file_name, a.line_no),
+  GROUP BY {key_list}),
 terms AS (
-  SELECT a.file_name, a.line_no, a.user_id, a.film_id, a.rating, mu.mu,
+  SELECT {key_list}, a.user_id, a.film_id, a.rating, mu.mu,
          coalesce(ie.b0, 0) AS b0, coalesce(ie.b23, 0) AS b23,
          coalesce(la.a0, 0) AS a0, coalesce(la.a43, 0) AS a43,
          coalesce(us.p0, 0) AS p0, coalesce(us.p1, 0) AS p1, us.m AS um,
          ie.film_id IS NOT NULL AS film_seen, us.user_id IS NOT NULL AS user_seen
-  FROM accepted a LEFT JOIN item_eff ie ON a.film_id = ie.film_id
+  FROM {rows} a LEFT JOIN item_eff ie ON a.film_id = ie.film_id
   LEFT JOIN users us ON a.user_id = us.user_id
-  LEFT JOIN line_a la ON la.file_name = a.file_name AND la.line_no = a.line_no, mu),
+  LEFT JOIN line_a la ON {key_join}, mu),
 raw_pred AS (
   SELECT *, mu AS u_a, mu + b0 AS u_b, coalesce(um, mu) AS u_c,
          mu + b0 + a0 + p0 AS u_1, mu + b23 + a0 + p0 AS u_2,
@@ -157,6 +164,64 @@ scored AS (
 """
 
 
+SCORED_CTES = MODEL_CTES + "," + LINES_CTES + "," + score_ctes("accepted", ["file_name", "line_no"])
+
+
+def split_ctes(name: str, source: str, seed: int | str, fraction: float, partition: str = "",
+               strata_from: str | None = None) -> str:
+    """CTE ``name``: ``source`` rows with ``held``, the seeded stratified
+    holdout. ``seed`` may be a SQL expression; ``partition`` adds grouping
+    columns (for folds); strata come from ``strata_from`` (default source)."""
+    base = strata_from or source
+    part = f"{partition}, " if partition else ""
+    seed_text = f"CAST({seed} AS VARCHAR)"
+    return f"""
+{name}_q AS (
+  SELECT list_sort(list_distinct([quantile_cont(rating, 0.0), quantile_cont(rating, 0.25),
+         quantile_cont(rating, 0.5), quantile_cont(rating, 0.75), quantile_cont(rating, 1.0)])) AS brk
+  FROM {base}),
+{name}_s AS (
+  SELECT x.*, len(list_filter({name}_q.brk[2:], lambda v: v < x.rating)) AS stratum FROM {source} x, {name}_q),
+{name}_r AS (
+  SELECT *, row_number() OVER (PARTITION BY {part}stratum ORDER BY
+              md5({seed_text} || ':' || CAST(user_id AS VARCHAR) || ':' || CAST(film_id AS VARCHAR)),
+              user_id, film_id, ts NULLS FIRST, rating) AS rn,
+         count(*) OVER (PARTITION BY {part}stratum) AS n_stratum
+  FROM {name}_s),
+{name} AS (
+  SELECT * EXCLUDE (stratum, rn, n_stratum), rn <= ceil(n_stratum * CAST({fraction} AS DOUBLE)) AS held
+  FROM {name}_r)"""
+
+
+VALID_CTE = r"""
+valid AS (
+  SELECT user_id, film_id, rating, ts FROM ratings
+  WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5
+    AND rating * 2 = floor(rating * 2))
+"""
+
+THREE_WAY_CTES = VALID_CTE + "," + split_ctes("first_split", "valid", 1, 0.1) + r""",
+kept_users AS (SELECT DISTINCT user_id FROM first_split WHERE NOT held),
+kept_films AS (SELECT DISTINCT film_id FROM first_split WHERE NOT held),
+sides AS (
+  SELECT f.user_id, f.film_id, f.rating, f.ts,
+         CASE WHEN f.held AND f.user_id IN (SELECT user_id FROM kept_users)
+                   AND f.film_id IN (SELECT film_id FROM kept_films) THEN 'validation' ELSE 'dev' END AS side
+  FROM first_split f),
+dev AS (SELECT user_id, film_id, rating, ts FROM sides WHERE side = 'dev'),""" + split_ctes(
+    "second_split", "dev", 99, 0.2) + r""",
+labelled AS (
+  SELECT user_id, film_id, rating, ts, CASE WHEN held THEN 'test' ELSE 'train' END AS split FROM second_split
+  UNION ALL
+  SELECT user_id, film_id, rating, ts, 'validation' FROM sides WHERE side = 'validation')
+"""
+
+# The model CTEs fitted on the train side of the three-way split.
+SPLIT_MODEL_CTES = (THREE_WAY_CTES + r""",
+train AS (SELECT user_id, film_id, rating, ts FROM labelled WHERE split = 'train'),
+mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM train),""" + EFFECT_CTES)
+
+
 def prediction_sql(column: str) -> str:
     """Reference SQL of one model's predictions on the accepted lines."""
     return ("WITH " + SCORED_CTES + f"SELECT file_name, line_no, user_id, film_id, rating, {column} AS prediction "

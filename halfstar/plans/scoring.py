@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import rmse, split_tags
 from halfstar.operators.model import MODELS, AdditiveModel
 from halfstar.operators.profiles import BANDS, activity_band_of, user_activity
-from halfstar.plans.common import (SCORED_CTES, films, labelled_rows, model_rmse_sql, new_rating_rows,
+from halfstar.plans.common import (MODEL_CTES, SCORED_CTES, films, labelled_rows, model_rmse_sql, new_rating_rows,
                                    prediction_sql, train_ratings)
 from halfstar.session import run_folder
 
@@ -197,3 +197,19 @@ SELECT s.file_name, s.line_no, CAST(b.pos AS INTEGER) AS pos, b.genre, s.mu, s.b
        s.a43 AS tag_effect, s.p1 AS user_effect, s.pred_4 AS prediction
 FROM scored s LEFT JOIN bridge b ON b.film_id = s.film_id
 LEFT JOIN ut ON ut.user_id = s.user_id AND ut.genre = b.genre""")
+
+FIT_FINAL_MODEL_SQL = ("WITH " + MODEL_CTES + """
+SELECT 'mu' AS kind, CAST(NULL AS BIGINT) AS user_id, CAST(NULL AS BIGINT) AS film_id, CAST(NULL AS INTEGER) AS pos,
+       CAST(NULL AS VARCHAR) AS genre, mu AS value FROM mu
+UNION ALL SELECT 'item', NULL, film_id, NULL, NULL, b23 FROM item_eff
+UNION ALL SELECT 'item_tag', NULL, film_id, CAST(pos AS INTEGER), genre, NULL FROM bridge
+UNION ALL SELECT 'user_tag', user_id, NULL, NULL, genre, a43 FROM ut
+UNION ALL SELECT 'user', user_id, NULL, NULL, NULL, p1 FROM users""")
+
+PREDICT_FINAL_COLLAPSED_SQL = ("WITH " + SCORED_CTES + """,
+uc AS (SELECT user_id, avg(CASE WHEN q1 > 5 OR q1 < 0.5 THEN 0.0 ELSE rating - q1 END) AS p1c
+       FROM (SELECT DISTINCT user_id, film_id, rating, q1 FROM resid) GROUP BY user_id),
+d AS (SELECT DISTINCT user_id, film_id, rating, mu, b23, a43 FROM scored),
+x AS (SELECT d.user_id, d.film_id, d.rating, d.mu + d.b23 + d.a43 + coalesce(uc.p1c, 0) AS u
+      FROM d LEFT JOIN uc ON uc.user_id = d.user_id)
+SELECT user_id, film_id, rating, CASE WHEN u > 5 THEN 5.0 WHEN u < 0.5 THEN 0.5 ELSE u END AS prediction FROM x""")

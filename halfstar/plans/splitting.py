@@ -10,7 +10,8 @@ from halfstar.functions.columns import clamp, rmse
 from halfstar.operators import splits
 from halfstar.operators.model import AdditiveModel
 from halfstar.operators.quality import quarantined_ratings
-from halfstar.plans.common import films, train_ratings
+from halfstar.plans.common import (SPLIT_MODEL_CTES, THREE_WAY_CTES, VALID_CTE, films, model_rmse_sql,
+                                   score_ctes, split_ctes, train_ratings)
 from halfstar.plans.scoring import model_rmse_table
 from halfstar.session import run_folder
 from halfstar.sources.tables import read_ratings
@@ -122,3 +123,32 @@ def _check_int_ids(df: DataFrame) -> None:
     row = df.agg(F.min("user_id"), F.max("user_id"), F.min("film_id"), F.max("film_id")).first()
     if row[0] is not None and (min(row[0], row[2]) < -(2 ** 31) or max(row[1], row[3]) >= 2 ** 31):
         raise ValueError("user and film ids must fit 32 bits for the factorization")
+
+
+STRATIFIED_SPLIT_SQL = ("WITH " + VALID_CTE + "," + split_ctes("s", "valid", 1, 0.1) +
+                        " SELECT user_id, film_id, rating, ts, held FROM s")
+
+REPAIR_HOLDOUT_SQL = "WITH " + THREE_WAY_CTES + " SELECT user_id, film_id, rating, ts, side FROM sides"
+
+THREE_WAY_SPLIT_SQL = ("WITH " + THREE_WAY_CTES +
+                       " SELECT l.user_id, l.film_id, l.rating, l.ts, f.title, f.genres, l.split"
+                       " FROM labelled l LEFT JOIN films f ON f.film_id = l.film_id")
+
+FOLDED_CTES = (SPLIT_MODEL_CTES + ", folded AS (SELECT t.*, k AS fold FROM train t, range(1, 11) r(k)),"
+               + split_ctes("fh", "folded", "200 + fold", 0.2, partition="fold", strata_from="train"))
+
+REPEATED_HOLDOUT_SQL = ("WITH " + FOLDED_CTES +
+                        " SELECT CAST(fold AS INTEGER) AS fold, user_id, film_id, rating, ts, held FROM fh")
+
+MODEL_LEADERBOARD_SQL = model_rmse_sql(
+    SPLIT_MODEL_CTES + ", test_rows AS (SELECT *, row_number() OVER () AS rid FROM labelled WHERE split = 'test'),"
+    + score_ctes("test_rows", ["rid"]), "scored")
+
+VALIDATION_RMSE_SQL = ("WITH " + SPLIT_MODEL_CTES +
+                       ", val_rows AS (SELECT *, row_number() OVER () AS rid FROM labelled WHERE split = 'validation'),"
+                       + score_ctes("val_rows", ["rid"]) + """
+SELECT sqrt(avg(power(rating - pred_4, 2))) AS rmse, count(*) AS n_validation,
+       (SELECT count(*) FROM labelled WHERE split = 'train') AS n_train,
+       (SELECT count(*) FROM labelled WHERE split = 'test') AS n_test,
+       (SELECT mu FROM mu) AS mu
+FROM scored""")

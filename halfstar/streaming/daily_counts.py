@@ -43,3 +43,12 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, folder: str | None =
     out = folder or run_folder(spark, "daily-counts-stream")
     run_daily_counts(spark, table_glob(data_dir, "ratings"), out)
     return daily_counts_table(spark, out)
+
+
+STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5
+  AND rating * 2 = floor(rating * 2) AND ts IS NOT NULL
+GROUP BY 1"""

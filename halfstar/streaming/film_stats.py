@@ -45,3 +45,10 @@ def stream_film_stats(spark: SparkSession, data_dir: str, folder: str | None = N
     out = folder or run_folder(spark, "film-stats-stream")
     run_film_stats(spark, table_glob(data_dir, "ratings"), out)
     return film_stats_table(spark, out)
+
+
+STREAM_FILM_STATS_SQL = """
+SELECT film_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5
+  AND rating * 2 = floor(rating * 2)
+GROUP BY film_id"""

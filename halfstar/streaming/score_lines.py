@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.model import AdditiveModel
-from halfstar.plans.common import films, train_ratings
+from halfstar.plans.common import films, prediction_sql, train_ratings
 from halfstar.session import run_folder
 from halfstar.sources.lines import parse_rating_line_columns
 from halfstar.sources.tables import LINES_SCHEMA
@@ -57,3 +57,6 @@ def stream_score_lines(spark: SparkSession, data_dir: str, folder: str | None =
     model = AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir)).save(f"{out}/model")
     run_score_lines(spark, table_glob(data_dir, "rating_lines"), model, out)
     return scored_table(spark, out)
+
+
+STREAM_SCORE_LINES_SQL = prediction_sql("pred_4")
