@@ -213,3 +213,27 @@ d AS (SELECT DISTINCT user_id, film_id, rating, mu, b23, a43 FROM scored),
 x AS (SELECT d.user_id, d.film_id, d.rating, d.mu + d.b23 + d.a43 + coalesce(uc.p1c, 0) AS u
       FROM d LEFT JOIN uc ON uc.user_id = d.user_id)
 SELECT user_id, film_id, rating, CASE WHEN u > 5 THEN 5.0 WHEN u < 0.5 THEN 0.5 ELSE u END AS prediction FROM x""")
+
+
+def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each training user, the ``n`` unrated films with the highest
+    final-model prediction (ties to the smaller film id)."""
+    from halfstar.operators.recommend import top_n
+    train = train_ratings(spark, data_dir)
+    model = AdditiveModel.fit(train, films(spark, data_dir))
+    return top_n(model, train, n)
+
+
+TOP_N_RECOMMENDATIONS_SQL = ("WITH " + MODEL_CTES + """,
+rated AS (SELECT DISTINCT user_id, film_id FROM train),
+pairs AS (SELECT u.user_id, i.film_id FROM users u CROSS JOIN item_eff i
+          WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.film_id = i.film_id)),
+pa AS (SELECT p.user_id, p.film_id, avg(coalesce(ut.a43, 0)) AS a43
+       FROM pairs p JOIN bridge b ON b.film_id = p.film_id
+       LEFT JOIN ut ON ut.user_id = p.user_id AND ut.genre = b.genre GROUP BY p.user_id, p.film_id),
+s AS (SELECT p.user_id, p.film_id, mu.mu + ie.b23 + coalesce(pa.a43, 0) + us.p1 AS u
+      FROM pairs p JOIN item_eff ie ON ie.film_id = p.film_id JOIN users us ON us.user_id = p.user_id
+      LEFT JOIN pa ON pa.user_id = p.user_id AND pa.film_id = p.film_id, mu),
+c AS (SELECT user_id, film_id, CASE WHEN u > 5 THEN 5.0 WHEN u < 0.5 THEN 0.5 ELSE u END AS prediction FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, film_id) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, prediction FROM r WHERE rank <= 10""")
