@@ -39,18 +39,18 @@ def parse_rating_line_columns(lines: DataFrame) -> DataFrame:
     A line is accepted when, after dropping one trailing carriage return, it
     has exactly four '::' fields; blanks around fields are ignored; the ids
     and time are 64-bit decimal integers and the rating is a plain decimal on
-    the half-star scale.
+    the half-star scale. Each step is its own projection, so the split and
+    the trimmed fields are computed once per line.
     """
-    parts = F.split(_strip_one_cr("line"), "::", -1)
-    field = [_blank_trim(F.get(parts, i)) for i in range(4)]
-    rating_text = field[2]
-    rating = F.when(rating_text.rlike(PLAIN_DECIMAL), rating_text.try_cast("double"))
-    x = lines.select(*LINE_KEYS, "line",
-                     F.size(parts).alias("_n"),
-                     _int64(field[0]).alias("user_id"),
-                     _int64(field[1]).alias("film_id"),
-                     rating.alias("rating"),
-                     _int64(field[3]).alias("ts"))
+    parts = lines.select(*LINE_KEYS, "line", F.split(_strip_one_cr("line"), "::", -1).alias("_parts"))
+    fields = parts.select(*LINE_KEYS, "line", F.size("_parts").alias("_n"),
+                          *[_blank_trim(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(4)])
+    rating_text = F.col("_f2")
+    x = fields.select(*LINE_KEYS, "line", "_n",
+                      _int64(F.col("_f0")).alias("user_id"),
+                      _int64(F.col("_f1")).alias("film_id"),
+                      F.when(rating_text.rlike(PLAIN_DECIMAL), rating_text.try_cast("double")).alias("rating"),
+                      _int64(F.col("_f3")).alias("ts"))
     ok = ((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("film_id").isNotNull()
           & F.col("ts").isNotNull() & is_valid_rating("rating"))
     return x.withColumn("accepted", F.coalesce(ok, F.lit(False))).drop("_n")
@@ -72,11 +72,11 @@ def parse_film_line_columns(lines: DataFrame) -> DataFrame:
     '::'; missing fields are empty strings. Only the id is checked.
     """
     text = _strip_one_cr(F.regexp_replace(F.col("line"), "^\ufeff", ""))
-    parts = F.split(text, "::", 3)
-    field = [F.coalesce(F.get(parts, i), F.lit("")) for i in range(3)]
-    film_id = _int64(_blank_trim(field[0]))
-    return (lines.select(*LINE_KEYS, "line", film_id.alias("film_id"),
-                         field[1].alias("title"), field[2].alias("genres"))
+    parts = lines.select(*LINE_KEYS, "line", F.split(text, "::", 3).alias("_parts"))
+    fields = parts.select(*LINE_KEYS, "line",
+                          *[F.coalesce(F.get(F.col("_parts"), i), F.lit("")).alias(f"_f{i}") for i in range(3)])
+    return (fields.select(*LINE_KEYS, "line", _int64(_blank_trim(F.col("_f0"))).alias("film_id"),
+                          F.col("_f1").alias("title"), F.col("_f2").alias("genres"))
             .withColumn("accepted", F.col("film_id").isNotNull()))
 
 
