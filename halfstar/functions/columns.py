@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # The rating scale: half stars from 0.5 to 5.
 LOW = 0.5
 HIGH = 5.0
+# Every value on the scale: 0.5, 1.0, ..., 5.0.
+HALF_STARS = [k / 2 for k in range(1, 11)]
 
 # Separator of the genre list in the catalogue, as a regular expression.
 TAG_SEPARATOR = r"\|"
@@ -25,10 +27,9 @@ def col(c: str | Column) -> Column:
 
 def is_valid_rating(rating: str | Column = "rating") -> Column:
     """True for a rating that is not null, not NaN, within the scale and on
-    the half-star grid; never null itself."""
-    r = col(rating)
-    ok = r.isNotNull() & ~F.isnan(r) & (r >= LOW) & (r <= HIGH) & (r * 2 == F.rint(r * 2))
-    return F.coalesce(ok, F.lit(False))
+    the half-star grid; never null itself. The ten allowed values are listed,
+    so the rating expression is evaluated once."""
+    return F.coalesce(col(rating).isin(HALF_STARS), F.lit(False))
 
 
 def split_tags(genres: str | Column = "genres") -> Column:

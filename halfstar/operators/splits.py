@@ -146,10 +146,13 @@ def three_way_split(valid: DataFrame, validation_seed: int = 1, validation_fract
     """Label each valid rating 'train', 'test' or 'validation': a repaired
     holdout for validation, then an unrepaired holdout of the rest for test,
     with strata recomputed on the rest."""
-    # The second split reads the first one several times; writing it to the
-    # shared folder cuts the lineage so it is computed once.
-    first = materialize(repair_holdout(stratified_split(valid, validation_seed, validation_fraction)),
-                        "first-split")
+    # The repair reads the holdout four times (kept users, kept films, held
+    # rows, kept rows) and the second split reads the repaired result four
+    # times (summary, bucket counts, two labelling passes). Writing each to
+    # the shared folder once cuts the lineage, so the md5 passes over the
+    # input run once instead of once per read.
+    holdout = materialize(stratified_split(valid, validation_seed, validation_fraction), "first-holdout")
+    first = materialize(repair_holdout(holdout), "first-split")
     validation = first.where(F.col("side") == "validation").drop("side")
     dev = first.where(F.col("side") == "dev").drop("side")
     second = stratified_split(dev, test_seed, test_fraction)

@@ -9,12 +9,14 @@ accepted table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from halfstar.plans.common import LINES_CTES, TRAIN_CTE
 
 from halfstar.operators import quality
 from halfstar.session import run_folder
-from halfstar.sources.lines import parse_film_lines, parse_rating_lines
+from halfstar.sources.lines import LINE_KEYS, parse_film_line_columns, parse_rating_line_columns
 from halfstar.sources.tables import read_film_lines, read_films, read_rating_lines, read_ratings
 
 
@@ -25,17 +27,45 @@ def write_accepted_and_quarantine(accepted: DataFrame, rejected: DataFrame, fold
     return accepted.sparkSession.read.parquet(f"{folder}/accepted")
 
 
+def write_by_status(flagged: DataFrame, accepted_cols: list[str], folder: str) -> DataFrame:
+    """Write parsed lines in one pass, partitioned by ``status``.
+
+    ``flagged`` holds the line keys, the raw ``line``, the parsed columns and
+    an ``accepted`` flag. Rows land in ``status=accepted`` (keys and parsed
+    columns) or ``status=quarantine`` (keys and the raw line), so the input is
+    read and parsed once. Returns the accepted table as written, which the
+    reader prunes to that one partition.
+    """
+    parsed = [c for c in accepted_cols if c not in LINE_KEYS]
+    ok = F.col("accepted")
+    out = flagged.select(*LINE_KEYS, *[F.when(ok, F.col(c)).alias(c) for c in parsed],
+                         F.when(~ok, F.col("line")).alias("line"),
+                         F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("status"))
+    schema = out.schema
+    out.write.mode("overwrite").partitionBy("status").parquet(folder)
+    return (flagged.sparkSession.read.schema(T.StructType(schema.fields)).parquet(folder)
+            .where(F.col("status") == "accepted").select(*accepted_cols))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined lines (file_name, line_no, line) of an ingest folder."""
+    return (spark.read.schema("file_name string, line_no bigint, line string, status string").parquet(folder)
+            .where(F.col("status") == "quarantine").select(*LINE_KEYS, "line"))
+
+
 def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse rating lines into typed ratings; quarantine lines that fail."""
-    accepted, rejected = parse_rating_lines(read_rating_lines(spark, data_dir))
-    return write_accepted_and_quarantine(accepted, rejected, out_dir or run_folder(spark, "rating-lines"))
+    flagged = parse_rating_line_columns(read_rating_lines(spark, data_dir))
+    return write_by_status(flagged, [*LINE_KEYS, "user_id", "film_id", "rating", "ts"],
+                           out_dir or run_folder(spark, "rating-lines"))
 
 
 def ingest_film_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse catalogue lines into film id, title and genres; quarantine
     lines without an integer id."""
-    accepted, rejected = parse_film_lines(read_film_lines(spark, data_dir))
-    return write_accepted_and_quarantine(accepted, rejected, out_dir or run_folder(spark, "film-lines"))
+    flagged = parse_film_line_columns(read_film_lines(spark, data_dir))
+    return write_by_status(flagged, [*LINE_KEYS, "film_id", "title", "genres"],
+                           out_dir or run_folder(spark, "film-lines"))
 
 
 def build_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

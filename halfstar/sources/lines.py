@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import is_valid_rating
 
-INTEGER = r"^-?[0-9]+$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+INTEGER = r"^-?[0-9]+\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 LINE_KEYS = ["file_name", "line_no"]
+SEPARATOR = "::"
 
 
 def _strip_one_cr(line: str | Column) -> Column:
@@ -25,7 +26,7 @@ def _strip_one_cr(line: str | Column) -> Column:
 
 def _blank_trim(c: Column) -> Column:
     """Remove spaces and tabs around a field."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def _int64(text: Column) -> Column:
@@ -33,24 +34,38 @@ def _int64(text: Column) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
+def _field_count(line: Column) -> Column:
+    """Number of '::' fields: separators found scanning left to right, plus one."""
+    return (F.length(line) - F.length(F.replace(line, F.lit(SEPARATOR), F.lit("")))) / 2 + 1
+
+
+def _field(line: Column, i: int) -> Column:
+    """The i-th '::' field (1-based), found by plain string search."""
+    return F.split_part(line, F.lit(SEPARATOR), F.lit(i))
+
+
 def parse_rating_line_columns(lines: DataFrame) -> DataFrame:
     """Add the parsed fields and an ``accepted`` flag to rating lines.
 
     A line is accepted when, after dropping one trailing carriage return, it
     has exactly four '::' fields; blanks around fields are ignored; the ids
     and time are 64-bit decimal integers and the rating is a plain decimal on
-    the half-star scale. Each step is its own projection, so the split and
-    the trimmed fields are computed once per line.
+    the half-star scale. A carriage return can only end the fourth field, so
+    only that field drops it. Fields are cut with plain string search, not
+    regular expressions, and ``accepted`` reads each parsed value once: a
+    filter on it is pushed into the scan's stage with every field expression
+    inlined, so its cost is what bounds the parse.
     """
-    parts = lines.select(*LINE_KEYS, "line", F.split(_strip_one_cr("line"), "::", -1).alias("_parts"))
-    fields = parts.select(*LINE_KEYS, "line", F.size("_parts").alias("_n"),
-                          *[_blank_trim(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(4)])
-    rating_text = F.col("_f2")
-    x = fields.select(*LINE_KEYS, "line", "_n",
-                      _int64(F.col("_f0")).alias("user_id"),
-                      _int64(F.col("_f1")).alias("film_id"),
-                      F.when(rating_text.rlike(PLAIN_DECIMAL), rating_text.try_cast("double")).alias("rating"),
-                      _int64(F.col("_f3")).alias("ts"))
+    line = F.col("line")
+    last = _field(line, 4)
+    last = F.when(last.endswith("\r"), F.expr("substring(split_part(line, '::', 4), 1, "
+                                              "length(split_part(line, '::', 4)) - 1)")).otherwise(last)
+    rating_text = _blank_trim(_field(line, 3))
+    x = lines.select(*LINE_KEYS, "line", _field_count(line).alias("_n"),
+                     _int64(_blank_trim(_field(line, 1))).alias("user_id"),
+                     _int64(_blank_trim(_field(line, 2))).alias("film_id"),
+                     F.when(rating_text.rlike(PLAIN_DECIMAL), rating_text.try_cast("double")).alias("rating"),
+                     _int64(_blank_trim(last)).alias("ts"))
     ok = ((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("film_id").isNotNull()
           & F.col("ts").isNotNull() & is_valid_rating("rating"))
     return x.withColumn("accepted", F.coalesce(ok, F.lit(False))).drop("_n")

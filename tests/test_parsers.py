@@ -33,3 +33,19 @@ def test_film_lines(spark):
     assert got == {1: (1, "Toy (1995)", "A|B"), 2: (2, '"open (1991)', "A"), 3: (3, "x", "y::Z"),
                    4: (4, "x", ""), 7: (5, "Five (2000)", " A | B "), 8: (6, "Six (2001)", "")}
     assert sorted(r.line_no for r in rejected.collect()) == [5, 6]
+
+
+def test_rating_ingest_round_trip(spark, tmp_path):
+    # made-up export lines; the written folder holds every input line exactly once
+    from halfstar.plans.ingest import read_quarantine, write_by_status
+    from halfstar.sources.lines import parse_rating_line_columns
+    texts = ["1::10::4.5::800000600", "", "3::30::5::800000602\r", "3::30::5::800000602\r\r",
+             "4::40::4", "5:::50::4::1", "6::60::4.0::7 ", "1::10::4.5::800000600"]
+    folder = str(tmp_path / "ingest")
+    accepted = write_by_status(parse_rating_line_columns(_lines(spark, texts)),
+                               ["file_name", "line_no", "user_id", "film_id", "rating", "ts"], folder)
+    got = {r.line_no: (r.user_id, r.film_id, r.rating, r.ts) for r in accepted.collect()}
+    assert got == {1: (1, 10, 4.5, 800000600), 3: (3, 30, 5.0, 800000602), 7: (6, 60, 4.0, 7),
+                   8: (1, 10, 4.5, 800000600)}
+    bad = {r.line_no: r.line for r in read_quarantine(spark, folder).collect()}
+    assert bad == {2: "", 4: "3::30::5::800000602\r\r", 5: "4::40::4", 6: "5:::50::4::1"}
