@@ -27,3 +27,14 @@ def test_model_fit_with_hot_keys_split(spark, data_root):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], abs=1e-12)
+
+
+def test_top_n_same_with_and_without_broadcast(spark, data_root, monkeypatch):
+    from halfstar.operators import recommend
+    d = f"{data_root}/sf0.001"
+    train = train_ratings(spark, d)
+    model = AdditiveModel.fit(train, films(spark, d))
+    broadcast = recommend.top_n(model, train, 5).collect()
+    monkeypatch.setattr(recommend, "BROADCAST_FILMS", 0)
+    shuffled = recommend.top_n(model, train, 5).collect()
+    assert sorted(broadcast) == sorted(shuffled) and len(broadcast) > 0
