@@ -45,10 +45,18 @@ def _row_groups(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _as_issue_rows(one_row: DataFrame, issues: list[str]) -> DataFrame:
+    """Turn a one-row aggregate with one column per issue into
+    (issue, n_rows) rows."""
+    args = ", ".join(f"'{i}', `{i}`" for i in issues)
+    return one_row.selectExpr(f"stack({len(issues)}, {args}) AS (issue, n_rows)")
+
+
 def quality_summary(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Number of ratings rows under each validation issue; all seven issues
-    always appear. One shuffle of the whole rows; the other counts run on
-    its reduced output."""
+    always appear. The rows are shuffled once, grouped whole; one aggregate
+    over those groups gives the five row-level counts, and one over their
+    (user, film) pairs, joined to the catalogue, gives the other two."""
     rows = _row_groups(ratings)
     r = F.col("rating")
     c = F.col("copies")
@@ -60,20 +68,14 @@ def quality_summary(ratings: DataFrame, films: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("ts").isNull(), c).otherwise(0)).alias("null_ts"),
         F.sum(c - 1).alias("exact_repeat"),
     )
-    pairs = rows.groupBy("user_id", "film_id").agg(F.sum(c).alias("n"))
-    repeated = pairs.agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_pair"))
-    unknown = (pairs.join(films.select("film_id"), "film_id", "left_anti")
-               .agg(F.sum("n").alias("unknown_film")))
-    parts = [
-        per_row.select(F.lit(i).alias("issue"), F.col(i).alias("n_rows"))
-        for i in ["null_rating", "nan_rating", "bad_rating", "null_ts", "exact_repeat"]
-    ] + [
-        unknown.select(F.lit("unknown_film").alias("issue"), F.col("unknown_film").alias("n_rows")),
-        repeated.select(F.lit("repeated_pair").alias("issue"), F.col("repeated_pair").alias("n_rows")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    catalogue = films.select("film_id").distinct().withColumn("_known", F.lit(True))
+    pairs = (rows.groupBy("user_id", "film_id").agg(F.sum(c).alias("n"))
+             .join(catalogue, "film_id", "left"))
+    per_pair = pairs.agg(
+        F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("unknown_film"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_pair"))
+    out = (_as_issue_rows(per_row, ["null_rating", "nan_rating", "bad_rating", "null_ts", "exact_repeat"])
+           .unionByName(_as_issue_rows(per_pair, ["unknown_film", "repeated_pair"])))
     return out.select("issue", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
 
 

@@ -3,6 +3,8 @@ train side."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from halfstar.operators.quality import quarantined_ratings
 from halfstar.plans.common import (SPLIT_MODEL_CTES, THREE_WAY_CTES, VALID_CTE, films, model_rmse_sql,
                                    score_ctes, split_ctes, train_ratings)
 from halfstar.plans.scoring import model_rmse_table
-from halfstar.session import run_folder, shared_dir
-from halfstar.sources.tables import read_ratings
+from halfstar.session import input_fingerprint, reusable_table, run_folder, shared_dir
+from halfstar.sources.tables import read_ratings, table_path
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "ts"]
 
@@ -31,20 +33,40 @@ def repair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.repair_holdout(splits.stratified_split(valid, 1, 0.1)).select(*RATING_COLUMNS, "side")
 
 
+def write_three_way_split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings labelled train, test or validation, with title and
+    genres (lazy; the first holdout is written on the way)."""
+    valid = train_ratings(spark, data_dir).select(*RATING_COLUMNS)
+    return (splits.three_way_split(valid)
+            .join(films(spark, data_dir).select("film_id", "title", "genres"), "film_id", "left")
+            .select(*RATING_COLUMNS, "title", "genres", "split"))
+
+
 def write_three_way_split(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Label valid ratings train, test or validation, write the labelled
-    table once and return it as written, so every later fit reads it."""
-    valid = train_ratings(spark, data_dir).select(*RATING_COLUMNS)
-    labelled = (splits.three_way_split(valid)
-                .join(films(spark, data_dir).select("film_id", "title", "genres"), "film_id", "left")
-                .select(*RATING_COLUMNS, "title", "genres", "split"))
+    table to ``folder`` and return it as written."""
+    labelled = write_three_way_split_frame(spark, data_dir)
     labelled.write.mode("overwrite").partitionBy("split").parquet(folder)
     return spark.read.parquet(folder).select(*RATING_COLUMNS, "title", "genres", "split")
 
 
+# Changes whenever the split's definition changes, so a table written by an
+# earlier definition is never reused.
+SPLIT_VERSION = "seed1-0.1-repaired/seed99-0.2/md5-order-v1"
+
+
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid rating labelled 'train', 'test' or 'validation'."""
-    return write_three_way_split(spark, data_dir, run_folder(spark, "three-way-split"))
+    """Every valid rating labelled 'train', 'test' or 'validation'.
+
+    The labelled table is written once per input: later fits, tuning jobs
+    and reports over the same ratings and films files read the written
+    table instead of splitting again.
+    """
+    key = input_fingerprint(spark, [table_path(data_dir, "ratings"), table_path(data_dir, "films")])
+    key = hashlib.sha256(f"{key}|{SPLIT_VERSION}".encode()).hexdigest()[:24]
+    table = reusable_table(spark, "three-way-split", key,
+                           lambda: write_three_way_split_frame(spark, data_dir), ["split"])
+    return table.select(*RATING_COLUMNS, "title", "genres", "split")
 
 
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:

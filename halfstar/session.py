@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffles, turns joins with a small measured side into broadcasts and splits
@@ -74,3 +78,48 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths``: their names, sizes and
+    modification times. The listing is read as a table and folded on the
+    executors into one row, so no file list passes through the driver. A
+    rewritten or added file changes the digest."""
+    parts = []
+    for p in paths:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+                 .select("path", "modificationTime", "length"))
+        row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+                        F.max("modificationTime").cast("long").alias("latest"),
+                        F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).first()
+        parts.append(f"{p}|{row['n']}|{row['bytes']}|{row['latest']}|{row['h']}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+
+
+def reusable_table(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
+                   partition_by: list[str] | None = None) -> DataFrame:
+    """A table derived from fixed inputs, written once to the shared folder
+    and read back by every later job with the same ``key``.
+
+    The table goes to a fresh folder; only after that write has finished is
+    a one-row marker naming it written under ``done``. A reader takes a
+    marked folder, so it never sees a half-written table, and two jobs that
+    build at once each write their own complete copy.
+    """
+    base = f"{shared_dir(spark)}/halfstar-tables/{name}-{key}"
+    try:
+        marker = (spark.read.schema("folder string").option("recursiveFileLookup", "true")
+                  .parquet(f"{base}/done").first())
+    except AnalysisException:
+        marker = None
+    if marker is None:
+        folder = f"{base}/{uuid.uuid4().hex[:12]}"
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        (spark.createDataFrame([(folder,)], "folder string")
+         .write.mode("overwrite").parquet(f"{base}/done/{uuid.uuid4().hex[:12]}"))
+    else:
+        folder = marker["folder"]
+    return spark.read.parquet(folder)

@@ -37,4 +37,11 @@ def test_top_n_same_with_and_without_broadcast(spark, data_root, monkeypatch):
     broadcast = recommend.top_n(model, train, 5).collect()
     monkeypatch.setattr(recommend, "BROADCAST_FILMS", 0)
     shuffled = recommend.top_n(model, train, 5).collect()
-    assert sorted(broadcast) == sorted(shuffled) and len(broadcast) > 0
+    assert len(broadcast) == len(shuffled) > 0
+    # sums run in a different order under each plan, so predictions agree
+    # to rounding, and the ranked films exactly
+    a = {(r.user_id, r.rank): (r.film_id, r.prediction) for r in broadcast}
+    b = {(r.user_id, r.rank): (r.film_id, r.prediction) for r in shuffled}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-9)
