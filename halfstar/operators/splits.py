@@ -14,8 +14,10 @@ as many digits as keep a bucket near ``BOUNDARY_ROWS`` rows (one digit for a
 million rows, five for a trillion). Counting rows per (stratum, bucket) gives
 a small table; running sums over it locate, per stratum, the one bucket
 where the cutoff falls. Rows in earlier buckets are held and rows in later
-buckets are kept without sorting; only the boundary bucket is ranked
-exactly, in one task per stratum.
+buckets are kept without sorting or shuffling. Only the boundary bucket is
+ranked exactly: its rows are grouped whole first, so exact copies (which
+share a key) are ranked as one row with a count and then rebuilt in
+chunks by many tasks, however many copies there are.
 """
 
 from __future__ import annotations
@@ -75,6 +77,7 @@ def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
                  breaks: list[float], target: str, n_rows: int) -> DataFrame:
     """Rows of ``df`` once per fold with ``fold`` and ``held``."""
     digits = bucket_digits(n_rows)
+    columns = df.columns
     folds = sorted(seeds)
     fold_col = F.explode(F.array(*[F.lit(k) for k in folds])).alias("fold")
     seed_of_fold = F.element_at(F.array(*[F.lit(seeds[k]) for k in folds]),
@@ -97,11 +100,56 @@ def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
                         (F.col("_cut") - F.col("_before")).alias("_left")))
     x = x.join(F.broadcast(boundary), ["fold", "_stratum"], "left")
     at_boundary = F.coalesce(F.col("_bucket") == F.col("_bb"), F.lit(False))
-    settled = x.where(~at_boundary).withColumn("held", F.coalesce(F.col("_bucket") < F.col("_bb"), F.lit(False)))
-    order = Window.partitionBy("fold", "_stratum").orderBy(
-        "_key", "user_id", "film_id", F.col("ts").asc_nulls_first(), target)
-    ranked = x.where(at_boundary).withColumn("held", F.row_number().over(order) <= F.col("_left"))
-    return settled.unionByName(ranked).drop("_stratum", "_key", "_bucket", "_bb", "_left")
+    settled = (x.where(~at_boundary)
+               .withColumn("held", F.coalesce(F.col("_bucket") < F.col("_bb"), F.lit(False)))
+               .select(*columns, "fold", "held"))
+    return settled.unionByName(_rank_boundary(x.where(at_boundary), columns, target))
+
+
+def _rank_boundary(rows: DataFrame, columns: list[str], target: str) -> DataFrame:
+    """Label the rows of each (fold, stratum)'s boundary bucket.
+
+    Copies of a row share its md5 key, so one repeated row could fill a
+    bucket. Rows are therefore first grouped whole, with their number of
+    copies; the partial aggregate collapses copies on the map side. Only the
+    distinct rows are ranked, in the documented order and then by the
+    remaining columns, so rows that tie in the whole order are identical.
+    A running sum of copies gives each distinct row its number of held
+    copies, and ``_expand_copies`` turns the counts back into rows.
+    """
+    rest = [c for c in columns if c not in ("user_id", "film_id", "ts", target)]
+    order = ["_key", "user_id", "film_id", "ts", target, *rest]
+    groups = (rows.groupBy("fold", "_stratum", "_left", *order)
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    w = (Window.partitionBy("fold", "_stratum")
+         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    before = F.sum("_copies").over(w) - F.col("_copies")
+    groups = groups.withColumn("_held", F.least(F.greatest(F.col("_left") - before, F.lit(0)),
+                                                F.col("_copies")))
+    return _expand_copies(groups, columns)
+
+
+def _expand_copies(groups: DataFrame, columns: list[str], chunk_rows: int | None = None) -> DataFrame:
+    """One output row per copy: ``_held`` held and ``_copies - _held`` kept
+    copies of each grouped row. Copies are cut into chunks of at most
+    ``chunk_rows`` and the chunks are spread over tasks before they are
+    expanded, so a row repeated billions of times is rebuilt by many
+    tasks."""
+    size = F.lit(chunk_rows or BOUNDARY_ROWS)
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / size))).alias("_chunk")
+    chunks = groups.select(*columns, "fold", "_copies", "_held", chunk)
+    first = F.col("_chunk") * size
+    n = F.least(F.col("_copies") - first, size)
+    n_held = F.least(F.greatest(F.col("_held") - first, F.lit(0)), n)
+    parts = F.explode(F.array(F.struct(F.lit(True).alias("held"), n_held.alias("n")),
+                              F.struct(F.lit(False).alias("held"), (n - n_held).alias("n")))).alias("_p")
+    pieces = (chunks.repartition("fold", *columns, "_chunk")
+              .select(*columns, "fold", parts)
+              .where(F.col("_p.n") > 0))
+    return (pieces.select(*columns, "fold", F.col("_p.held").alias("held"),
+                          F.explode(F.sequence(F.lit(1), F.col("_p.n"))).alias("_i"))
+            .select(*columns, "fold", "held"))
 
 
 def stratified_split(df: DataFrame, seed: int = 1, fraction: float = 0.1,

@@ -57,3 +57,46 @@ def test_repeated_holdout_folds(spark):
     one = splits.stratified_split(df, seed=202, fraction=0.2)
     two = folds.where(F.col("fold") == 2).drop("fold")
     assert one.exceptAll(two).count() == 0
+
+
+def _brute_force_held(rows, seed, fraction):
+    """Held multiset by sorting every row of each stratum in Python."""
+    import hashlib
+    vals = sorted(r[2] for r in rows)
+
+    def q(p):
+        h = (len(vals) - 1) * p
+        lo = math.floor(h)
+        return vals[lo] + (h - lo) * (vals[min(lo + 1, len(vals) - 1)] - vals[lo])
+
+    breaks = sorted({q(p) for p in splits.PROBABILITIES})
+
+    def stratum(v):
+        for j in range(1, len(breaks)):
+            if v <= breaks[j]:
+                return j - 1
+        return len(breaks) - 2
+
+    by_stratum = {}
+    for r in rows:
+        by_stratum.setdefault(stratum(r[2]) if len(breaks) > 2 else 0, []).append(r)
+    held = []
+    for group in by_stratum.values():
+        group.sort(key=lambda r: (hashlib.md5(f"{seed}:{r[0]}:{r[1]}".encode()).hexdigest(), r[0], r[1],
+                                  (r[3] is not None, r[3] or 0), r[2]))
+        held += group[:math.ceil(len(group) * fraction)]
+    return sorted(held, key=repr)
+
+
+def test_row_repeated_thousands_of_times(spark, monkeypatch):
+    # made-up ratings where one row is copied 4000 times, so its copies fill
+    # a boundary bucket and straddle the cutoff
+    rows = [(u % 53, u % 29, 0.5 * (1 + (u * 3) % 10), None if u % 11 == 0 else 500 + u) for u in range(900)]
+    rows += [(7, 7, 4.0, 123)] * 4000
+    df = spark.createDataFrame(rows, "user_id long, film_id long, rating double, ts long")
+    monkeypatch.setattr(splits, "BOUNDARY_ROWS", 300)
+    for seed, fraction in ((1, 0.1), (4, 0.5), (9, 0.97)):
+        out = splits.stratified_split(df, seed=seed, fraction=fraction)
+        assert out.count() == len(rows)
+        got = sorted((tuple(r[:4]) for r in out.where("held").collect()), key=repr)
+        assert got == _brute_force_held(rows, seed, fraction)
