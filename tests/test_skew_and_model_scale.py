@@ -45,3 +45,23 @@ def test_top_n_same_with_and_without_broadcast(spark, data_root, monkeypatch):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-9)
+
+
+def test_user_tag_curve_with_hot_users_split(spark, data_root):
+    from halfstar.operators import splits, tuning
+    from halfstar.operators.tags import items_with_tags, tag_sums_from_items
+    d = f"{data_root}/sf0.001"
+    train = train_ratings(spark, d).select("user_id", "film_id", "rating", "ts")
+    items = items_with_tags(train, films(spark, d))
+    means = tag_sums_from_items(items).select("genre", "mean_rating")
+    split = splits.stratified_split(train, 410, 0.2)
+    grid = tuning.staged_grid([(1.0, 3.0, 1.0)])
+    for grain in ("tag", "rating"):
+        plain = tuning.user_tag_curve(split, items.select("film_id", "tags"), means, 3.5, grid, grain)
+        hot = tuning.user_tag_curve(split, items.select("film_id", "tags"), means, 3.5, grid, grain,
+                                    total=train.count(), rows_per_task=3)
+        a = {(r.stage, r.penalty): (r.rmse, r.n_rows) for r in plain.collect()}
+        b = {(r.stage, r.penalty): (r.rmse, r.n_rows) for r in hot.collect()}
+        assert a.keys() == b.keys() and len(a) == 3
+        for k in a:
+            assert a[k][1] == b[k][1] and a[k][0] == pytest.approx(b[k][0], abs=1e-12)
