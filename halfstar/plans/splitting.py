@@ -91,12 +91,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_rmse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: quarantine invalid ratings, write the labelled split,
+    """End to end: quarantine invalid ratings, label and write the split
+    (or read the labelled table already written for these input files),
     fit model 4 on train, write its tables, score and write the validation
     rows, and report the validation RMSE with the side counts."""
     folder = out_dir or run_folder(spark, "validation")
     quarantined_ratings(read_ratings(spark, data_dir)).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    labelled = write_three_way_split(spark, data_dir, f"{folder}/split")
+    labelled = three_way_split(spark, data_dir)
     counts = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     model = AdditiveModel.fit(labelled.where(F.col("split") == "train"), films(spark, data_dir))
     model = model.save(f"{folder}/model")
