@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse, split_tags
-from halfstar.operators.model import MODELS, AdditiveModel
+from halfstar.operators.model import ITEM_PENALTY, MODELS, TAG_PENALTY, AdditiveModel
 from halfstar.operators.profiles import BANDS, activity_band_of, user_activity
 from halfstar.plans.common import (MODEL_CTES, SCORED_CTES, films, labelled_rows, model_rmse_sql, new_rating_rows,
                                    prediction_sql, train_ratings)
-from halfstar.session import run_folder
+from halfstar.session import input_fingerprint, reusable_folder, run_folder
+from halfstar.sources.tables import table_path
 
 LINE_COLUMNS = ["file_name", "line_no", "user_id", "film_id", "rating"]
+# Changes whenever the model's definition changes, so a model saved by an
+# earlier definition is never loaded.
+MODEL_VERSION = "additive-v1"
 
 
 def fitted_model(spark: SparkSession, data_dir: str, collapse_duplicates: bool = False) -> AdditiveModel:
-    return AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir),
-                             collapse_duplicates=collapse_duplicates)
+    """The model fitted on all valid ratings of ``data_dir``.
+
+    Its lookup tables are saved once per input files and settings in the
+    shared folder; every scoring job on the same inputs loads the saved
+    model, which gives the same predictions as a fresh fit.
+    """
+    key = input_fingerprint(spark, [table_path(data_dir, "ratings"), table_path(data_dir, "films")])
+    settings = f"{key}|{ITEM_PENALTY}|{TAG_PENALTY}|{collapse_duplicates}|{MODEL_VERSION}"
+    folder = reusable_folder(
+        spark, "all-ratings-model", hashlib.sha256(settings.encode()).hexdigest()[:24],
+        lambda out: AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir),
+                                      collapse_duplicates=collapse_duplicates).save(out))
+    return AdditiveModel.load(spark, folder)
 
 
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -149,7 +166,7 @@ def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit model 4 on all valid ratings, write its lookup tables and
     parameters, and return the reloaded model as one long table."""
-    m = fitted_model(spark, data_dir)
+    m = AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir))
     reloaded = m.save(out_dir or run_folder(spark, "final-model"))
     return reloaded.lookup_table()
 
@@ -219,9 +236,7 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     """For each training user, the ``n`` unrated films with the highest
     final-model prediction (ties to the smaller film id)."""
     from halfstar.operators.recommend import top_n
-    train = train_ratings(spark, data_dir)
-    model = AdditiveModel.fit(train, films(spark, data_dir))
-    return top_n(model, train, n)
+    return top_n(fitted_model(spark, data_dir), train_ratings(spark, data_dir), n)
 
 
 TOP_N_RECOMMENDATIONS_SQL = ("WITH " + MODEL_CTES + """,

@@ -102,14 +102,13 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 
-def reusable_table(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
-                   partition_by: list[str] | None = None) -> DataFrame:
-    """A table derived from fixed inputs, written once to the shared folder
-    and read back by every later job with the same ``key``.
+def reusable_folder(spark: SparkSession, name: str, key: str, build: Callable[[str], None]) -> str:
+    """A folder of tables derived from fixed inputs, written once to the
+    shared folder and found again by every later job with the same ``key``.
 
-    The table goes to a fresh folder; only after that write has finished is
-    a one-row marker naming it written under ``done``. A reader takes a
-    marked folder, so it never sees a half-written table, and two jobs that
+    ``build(folder)`` writes into a fresh folder; only after it returns is a
+    one-row marker naming the folder written under ``done``. A reader takes
+    a marked folder, so it never sees a half-written one, and two jobs that
     build at once each write their own complete copy.
     """
     base = f"{shared_dir(spark)}/halfstar-tables/{name}-{key}"
@@ -118,14 +117,23 @@ def reusable_table(spark: SparkSession, name: str, key: str, build: Callable[[],
                   .parquet(f"{base}/done").first())
     except AnalysisException:
         marker = None
-    if marker is None:
-        folder = f"{base}/{uuid.uuid4().hex[:12]}"
+    if marker is not None:
+        return marker["folder"]
+    folder = f"{base}/{uuid.uuid4().hex[:12]}"
+    build(folder)
+    (spark.createDataFrame([(folder,)], "folder string")
+     .write.mode("overwrite").parquet(f"{base}/done/{uuid.uuid4().hex[:12]}"))
+    return folder
+
+
+def reusable_table(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
+                   partition_by: list[str] | None = None) -> DataFrame:
+    """A table derived from fixed inputs, written once (see
+    ``reusable_folder``) and read back by every later job with the same
+    ``key``."""
+    def write(folder: str) -> None:
         writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        (spark.createDataFrame([(folder,)], "folder string")
-         .write.mode("overwrite").parquet(f"{base}/done/{uuid.uuid4().hex[:12]}"))
-    else:
-        folder = marker["folder"]
-    return spark.read.parquet(folder)
+    return spark.read.parquet(reusable_folder(spark, name, key, write))

@@ -38,3 +38,20 @@ def test_reused_split_equals_fresh_split(spark, data_root, tmp_path):
     fresh = splitting.write_three_way_split(spark, d, str(tmp_path / "fresh"))
     assert again.inputFiles() == reused.inputFiles()
     assert reused.exceptAll(fresh).count() == 0 and fresh.exceptAll(reused).count() == 0
+
+
+def test_saved_model_scores_like_a_fresh_fit(spark, data_root):
+    from halfstar.operators.model import AdditiveModel
+    from halfstar.plans.common import films, new_rating_rows, train_ratings
+    from halfstar.plans.scoring import fitted_model
+    d = f"{data_root}/odd"
+    rows = new_rating_rows(spark, d)
+    fresh = AdditiveModel.fit(train_ratings(spark, d), films(spark, d)).predict(rows, "4", ["file_name", "line_no"])
+    saved = fitted_model(spark, d)
+    assert fitted_model(spark, d).items.inputFiles() == saved.items.inputFiles()
+    a = {(r.file_name, r.line_no): r.prediction for r in fresh.collect()}
+    b = {(r.file_name, r.line_no): r.prediction
+         for r in saved.predict(rows, "4", ["file_name", "line_no"]).collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        assert abs(a[k] - b[k]) < 1e-9
