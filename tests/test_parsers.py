@@ -49,3 +49,19 @@ def test_rating_ingest_round_trip(spark, tmp_path):
                    8: (1, 10, 4.5, 800000600)}
     bad = {r.line_no: r.line for r in read_quarantine(spark, folder).collect()}
     assert bad == {2: "", 4: "3::30::5::800000602\r\r", 5: "4::40::4", 6: "5:::50::4::1"}
+
+
+def test_film_ingest_covers_every_line(spark, data_root, tmp_path):
+    from halfstar.plans.ingest import ingest_film_lines, read_quarantine
+    from halfstar.sources.tables import read_film_lines
+    d = f"{data_root}/odd"
+    folder = str(tmp_path / "films")
+    accepted = ingest_film_lines(spark, d, folder)
+    rejected = read_quarantine(spark, folder)
+    lines = read_film_lines(spark, d)
+    keys = ["file_name", "line_no"]
+    together = accepted.select(*keys).unionByName(rejected.select(*keys))
+    assert together.exceptAll(lines.select(*keys)).count() == 0
+    assert lines.select(*keys).exceptAll(together).count() == 0
+    back = rejected.join(lines, keys).where(rejected["line"] != lines["line"])
+    assert back.count() == 0
