@@ -25,6 +25,13 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def on_scale(rating: str | Column = "rating") -> Column:
+    """Filter condition for a valid rating: one of the ten half-star values.
+    Null for a null rating, which a filter drops; unlike ``is_valid_rating``
+    it is pushed into the Parquet scan."""
+    return col(rating).isin(HALF_STARS)
+
+
 def is_valid_rating(rating: str | Column = "rating") -> Column:
     """True for a rating that is not null, not NaN, within the scale and on
     the half-star grid; never null itself. The ten allowed values are listed,

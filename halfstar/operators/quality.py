@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import HIGH, LOW, is_valid_rating
+from halfstar.functions.columns import HIGH, LOW, is_valid_rating, on_scale
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "ts"]
 
@@ -15,7 +15,7 @@ ISSUES = ["null_rating", "nan_rating", "bad_rating", "null_ts",
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rows whose rating is usable for training; repeats are kept."""
-    return ratings.where(is_valid_rating("rating"))
+    return ratings.where(on_scale("rating"))
 
 
 def quarantined_ratings(ratings: DataFrame) -> DataFrame:

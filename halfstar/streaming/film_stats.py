@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import is_valid_rating
+from halfstar.functions.columns import on_scale
 from halfstar.operators.quality import quarantined_ratings
 from halfstar.session import run_folder
 from halfstar.sources.tables import RATINGS_SCHEMA
@@ -23,7 +23,7 @@ def run_film_stats(spark: SparkSession, source: str, folder: str,
                   .option("path", f"{folder}/quarantine")
                   .option("checkpointLocation", f"{folder}/checkpoints/quarantine")
                   .trigger(availableNow=True).start())
-    stats = (raw.where(is_valid_rating("rating")).groupBy("film_id")
+    stats = (raw.where(on_scale("rating")).groupBy("film_id")
              .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")))
     updates = (stats.writeStream.outputMode("update")
                .foreachBatch(batch_writer(f"{folder}/updates"))
