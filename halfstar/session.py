@@ -89,7 +89,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths``: their names, sizes and
     modification times. The listing is read as a table and folded on the
-    executors into one row, so no file list passes through the driver. A
+    executors into one row, so no file list passes through the Spark driver. A
     rewritten or added file changes the digest."""
     parts = []
     for p in paths:
