@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ LENGTH = 2048
 END_ID = 1
 DIMENSIONS, BITS = 3, 12
 BUCKETS = 1024
+SAMPLE_ROWS = 20_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,22 +89,42 @@ def hilbert_keys(points: np.ndarray, spread: float = 3.0) -> np.ndarray:
     return key
 
 
+def curve_places(texts: list[str], ties: np.ndarray) -> np.ndarray:
+    """Sort key of each text: its place on the curve, then bits of a hash. Texts at
+    the same place, such as many equal ones, can so spread over partitions."""
+    directions = projection()
+    keys = hilbert_keys(np.array([text_point(t, directions) for t in texts]).reshape(-1, DIMENSIONS))
+    spare = 63 - DIMENSIONS * BITS
+    return keys << spare | ties & ((1 << spare) - 1)
+
+
 def along_curve(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) in partitions that follow the curve, each in its order.
+    """(doc_id, text, part, place): ``part`` numbers stretches of the curve, one to a
+    partition, each sorted by ``place``.
 
-    Texts at the same place are ordered by a hash, so that many equal texts can
-    spread over several partitions.
+    A sample of about ``SAMPLE_ROWS`` places finds cuts that even out the text between
+    stretches, which saves computing every place twice. It affects nothing else.
     """
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = projection()
-        for b in batches:
-            points = [text_point(t, directions) for t in b.column(2).to_pylist()]
-            keys = hilbert_keys(np.array(points).reshape(-1, DIMENSIONS))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(keys)], ["doc_id", "tie", "text", "place"])
-
-    placed = docs.select(F.col("doc_id").cast("long"), row_key().alias("tie"), text_or_empty().alias("text")).mapInArrow(
-        place, "doc_id long, tie long, text string, place long")
-    return placed.repartitionByRange("place", "tie", "doc_id").sortWithinPartitions("place", "tie", "doc_id")
+    def place(cuts: np.ndarray) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                places = curve_places(b.column(2).to_pylist(), b.column(1).to_numpy())
+                parts = np.searchsorted(cuts, places).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), pa.array(parts), pa.array(places)],
+                                                 ["doc_id", "text", "part", "place"])
+        return run
+
+    schema = "doc_id long, text string, part int, place long"
+    rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("tie"), text_or_empty().alias("text"))
+    share = SAMPLE_ROWS / max(docs.count(), 1)
+    sample = (rows.sample(share, 1) if share < 1 else rows).mapInArrow(place(np.zeros(0, np.int64)), schema).select(
+        "place", F.length("text").alias("n")).toPandas().sort_values("place")
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = np.cumsum(sample["n"].to_numpy(np.int64) + 1)
+    at = np.searchsorted(sizes, sizes[-1:] * np.arange(1, n_parts) / n_parts) if len(sizes) else []
+    cuts = np.unique(sample["place"].to_numpy(np.int64)[at])
+    return (rows.mapInArrow(place(cuts), schema).repartitionById(n_parts, F.col("part"))
+            .sortWithinPartitions("part", "place", "doc_id"))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
@@ -117,40 +138,46 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, end_id: int
     spark = docs.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = load_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-        kind = np.uint16 if max(tokenizer.n_vocab, end_id) < 1 << 16 else np.uint32
+        tokenizer, part, before = load_tokenizer(tokenizer_path), None, 0
+        kind = "H" if max(tokenizer.n_vocab, end_id) < 1 << 16 else "I"
         for b in batches:
             ids, starts, sizes = [], [], []
-            for text in b.column(1).to_pylist():
-                found = tokenizer.encode_to_numpy(text, disallowed_special=())
-                ids.append(np.append(found, end_id).astype(kind).tobytes())
+            for text, now in zip(b.column(1).to_pylist(), b.column(2).to_pylist()):
+                if now != part:
+                    part, before = now, 0
+                found = tokenizer.encode_ordinary(text)
+                found.append(end_id)
+                ids.append(array(kind, found).tobytes())
                 starts.append(before)
-                sizes.append(len(found) + 1)
-                before += sizes[-1]
-            n = len(ids)
+                sizes.append(len(found))
+                before += len(found)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([part] * n, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "part", "before", "doc_tokens", "ids"])
+                [b.column(0), b.column(2), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(ids, pa.binary())], ["doc_id", "part", "before", "doc_tokens", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for b in batches:
-            rows = []
-            for doc_id, at, size, ids in zip(*(c.to_pylist() for c in b.columns)):
-                data = np.frombuffer(ids, np.uint16 if len(ids) == 2 * size else np.uint32).astype("<u4")
-                start = 0
-                while start < size:
-                    sequence, offset = divmod(at + start, length)
-                    n = min(size - start, length - offset)
-                    rows.append((doc_id, start, n, data[start:start + n].tobytes(), size, sequence, offset))
-                    start += n
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k == "ids" else pa.int64()) for k, c in zip(names, zip(*rows))], names)
+            if not b.num_rows:
+                continue
+            at, size = b.column(1).to_numpy(), b.column(2).to_numpy()
+            # the pieces of a batch follow each other without gaps, like its ids
+            pieces = (at + size - 1) // length - at // length + 1
+            doc = np.repeat(np.arange(len(at)), pieces)
+            nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            sequence = at[doc] // length + nth
+            begin = np.maximum(at[doc], sequence * length)
+            n = np.minimum(at[doc] + size[doc], (sequence + 1) * length) - begin
+            data = b"".join(b.column(3).to_pylist())
+            ids = np.frombuffer(data, np.uint16 if len(data) == 2 * size.sum() else np.uint32).astype("<u4")
+            ends = np.concatenate(([0], np.cumsum(n) * 4)).astype(np.int32)
+            binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            columns = [begin - at[doc], n, binary, size[doc], sequence, begin - sequence * length]
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0).take(pa.array(doc)), *map(pa.array, columns)],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     folder = run_folder(spark, "tokens")
-    (along_curve(docs).select("doc_id", "text")
-     .mapInArrow(encode, "doc_id long, part int, before long, doc_tokens long, ids binary")
+    (along_curve(docs).mapInArrow(encode, "doc_id long, part int, before long, doc_tokens long, ids binary")
      .write.option("compression", "zstd").parquet(folder))
     encoded = spark.read.parquet(folder)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
