@@ -172,7 +172,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fits evidence, network and document weights on labelled texts."""
-    words = [words_of(t) for t in texts]
+    shared: dict[bytes, bytes] = {}  # one object for each different word
+    words = [[shared.setdefault(w, w) for w in words_of(t)] for t in texts]
     labels = labels.astype(np.float32)
     fold = np.arange(len(words)) % FOLDS
     counts = np.zeros((FOLDS, 2, 2, BUCKETS), np.float32)  # fold, label, kind, bucket
