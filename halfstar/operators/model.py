@@ -117,12 +117,13 @@ def residual_rows(parts: ModelParts, collapse_duplicates: bool = False,
     """Training rows with both partial predictions: q_raw = mu + b(i;0) +
     A(u,i;0) and q = mu + b(i;Li) + A(u,i;Lt). With ``collapse_duplicates``
     rows equal in user, film and rating count once."""
-    base = parts.tagged_train
+    base, salt = parts.tagged_train, ["film_id", "rating", "ts"]
     if collapse_duplicates:
-        base = base.dropDuplicates(["user_id", "film_id", "rating"])
+        # which ts is left is arbitrary, so it must not pick a row's task
+        base, salt = base.dropDuplicates(["user_id", "film_id", "rating"]), ["film_id", "rating"]
     mu = F.lit(parts.mu)
     return (join_splitting_hot_keys(base, parts.user_maps, ["user_id"], "left", parts.n_train,
-                                    ["film_id", "rating", "ts"], rows_per_task)
+                                    salt, rows_per_task)
             .withColumn("a_raw", mean_tag_effect("tags", "tag_effects", "raw_effect"))
             .withColumn("a", mean_tag_effect("tags", "tag_effects", "effect"))
             .withColumn("q_raw", mu + F.col("b_raw") + F.col("a_raw"))
@@ -226,8 +227,19 @@ class AdditiveModel:
         })
 
     def predict(self, rows: DataFrame, model: str = "4", keep: list[str] | None = None) -> DataFrame:
-        """Rows with one model's ``prediction``."""
+        """Rows with one model's ``prediction``. The three simplest models join
+        only the table they need, if any."""
         keep = keep if keep is not None else rows.columns
+        mu = F.lit(self.mu)
+        if model == "A":
+            return rows.select(*keep, mu.alias("prediction"))
+        if model == "B":
+            effects = self.items.select("film_id", F.col("raw_effect").alias("_effect"))
+            return rows.join(effects, "film_id", "left").select(
+                *keep, (mu + F.coalesce("_effect", F.lit(0.0))).alias("prediction"))
+        if model == "C":
+            means = self.users.select("user_id", F.col("mean_rating").alias("_mean"))
+            return rows.join(means, "user_id", "left").select(*keep, F.coalesce("_mean", mu).alias("prediction"))
         return self.score(rows).select(*keep, F.col(f"pred_{model}").alias("prediction"))
 
     def explain(self, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -76,15 +76,11 @@ def activity_band_of(activity: DataFrame, quartiles: list[float] | None = None)
     return activity.withColumn("band", band)
 
 
-def approx_distinct_per_key(rows: DataFrame, key: str, value: str, rsd: float = 0.01,
-                            exact_below: int = 2000) -> DataFrame:
-    """(key, n): distinct ``value`` per ``key``. A HyperLogLog++ sketch per
-    key gives the estimate; keys whose estimate is below ``exact_below`` are
-    counted exactly, which needs at most exact_below distinct values per key,
-    so large keys never go through an exact distinct."""
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (rows.select(key, value).join(small, key, "left_semi").distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("bigint").alias("n")))
+def approx_distinct_per_key(rows: DataFrame, key: str, value: str, log_entries: int = 14) -> DataFrame:
+    """(key, n): distinct ``value`` per ``key``, from one theta sketch per key.
+
+    A sketch keeps up to 2^log_entries hashes: it is exact for keys with fewer
+    values and within about one percent beyond. Partial sketches merge on the
+    way, so a hot key sends one sketch per task."""
+    return rows.groupBy(key).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).cast("bigint").alias("n"))

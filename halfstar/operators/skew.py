@@ -2,9 +2,10 @@
 
 A film can hold a tenth or more of all ratings, and a single user can hold
 thousands. A plain shuffle join sends every row of such a key to one task.
-Here the keys holding more than ``max(rows_per_task, total / max_hot)`` rows
-are found with one partial aggregate. There are at most ``max_hot`` of them,
-so that small list can always be broadcast. The big side's rows of a hot key
+Here the keys holding more than ``rows_per_task`` rows are found with one
+partial aggregate. A table of ``total`` rows has fewer than ``total /
+rows_per_task`` of them, about 30 MB for three trillion rows, so that list can be
+broadcast. The big side's rows of a hot key
 are spread over several sub-keys by a hash of the row, and the matching row
 of the small side, one per key, is copied once per sub-key. Rows are never
 dropped, capped or sampled, and the result equals the plain join.
@@ -17,27 +18,19 @@ from pyspark.sql import functions as F
 
 # One task should not receive more than this many rows of a single key.
 ROWS_PER_TASK = 2_000_000
-# At most this many keys are treated as hot, which bounds the broadcast list.
-MAX_HOT_KEYS = 1024
 
 
-def hot_keys(big: DataFrame, keys: list[str], total: int,
-             rows_per_task: int = ROWS_PER_TASK, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``big`` above the threshold, with their number of sub-keys.
-
-    The threshold is at least total / max_hot, so fewer than max_hot keys
-    qualify; the result is small by construction.
-    """
-    threshold = max(float(rows_per_task), total / max_hot)
+def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys of ``big`` with more than ``rows_per_task`` rows, and the number of
+    sub-keys that brings each part down to about that many."""
     return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > threshold)
-            .select(*keys, F.ceil(F.col("_n") / threshold).cast("int").alias("_splits")))
+            .where(F.col("_n") > rows_per_task)
+            .select(*keys, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_splits")))
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str,
                             total: int | None, salt_cols: list[str],
-                            rows_per_task: int = ROWS_PER_TASK,
-                            max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+                            rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split.
 
     ``small`` must hold at most one row per key. ``total`` is the row count of
@@ -49,8 +42,7 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], h
         raise ValueError("only inner and left joins keep one small row per big row")
     if total is not None and total <= rows_per_task:
         return big.join(small, keys, how)
-    hot = F.broadcast(hot_keys(big, keys, total if total is not None else big.count(),
-                               rows_per_task, max_hot))
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
     salted_big = (big.join(hot, keys, "left")
                   .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64(*salt_cols), F.col("_splits")).cast("int")))

@@ -150,8 +150,7 @@ def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model error by the rater's training activity band."""
     train = train_ratings(spark, data_dir)
-    m = AdditiveModel.fit(train, films(spark, data_dir))
-    scored = m.predict(new_rating_rows(spark, data_dir), "4", ["user_id", "rating"])
+    scored = fitted_model(spark, data_dir).predict(new_rating_rows(spark, data_dir), "4", ["user_id", "rating"])
     activity = user_activity(train)
     bands = activity_band_of(activity).select("user_id", "band")
     labels = BANDS + ["Unseen"]
@@ -239,6 +238,15 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     return top_n(fitted_model(spark, data_dir), train_ratings(spark, data_dir), n)
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the rated films are among any user's ten recommendations."""
+    rated = train_ratings(spark, data_dir).agg(F.count_distinct("film_id").alias("n_films"))
+    shown = top_n_recommendations(spark, data_dir).agg(F.count_distinct("film_id").alias("n_recommended"))
+    # both sides are one row
+    return rated.join(shown).select("n_films", "n_recommended", F.when(
+        F.col("n_films") > 0, F.col("n_recommended") / F.col("n_films")).alias("share"))
+
+
 TOP_N_RECOMMENDATIONS_SQL = ("WITH " + MODEL_CTES + """,
 rated AS (SELECT DISTINCT user_id, film_id FROM train),
 pairs AS (SELECT u.user_id, i.film_id FROM users u CROSS JOIN item_eff i

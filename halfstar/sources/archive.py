@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.tables import table_path
+
 BATCH_LINES = 50_000
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 
@@ -25,6 +27,9 @@ def _member_lines(member: str, encoding: str):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
+                if not zipfile.is_zipfile(io.BytesIO(content)):
+                    yield pd.DataFrame([(path, None, 0, None)], columns=["archive", "member", "line_no", "line"])
+                    continue
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     names = [n for n in archive.namelist() if n == member or n.endswith("/" + member)]
                     for name in names:
@@ -43,7 +48,8 @@ def _member_lines(member: str, encoding: str):
 def archive_lines(archives: DataFrame, member: str, encoding: str = "utf-8") -> DataFrame:
     """Lines of ``member`` (a name or a path suffix) in each archive of a
     binary-file frame (path, content). Line numbers start at 1; the line
-    break is removed, a carriage return before it is kept."""
+    break is removed, a carriage return before it is kept. An archive that cannot
+    be read, for example one that is cut off, gives one row without member and line."""
     return archives.select("path", "content").mapInPandas(_member_lines(member, encoding), ARCHIVE_LINES_SCHEMA)
 
 
@@ -51,3 +57,9 @@ def read_archive_lines(spark: SparkSession, path: str, member: str, encoding: st
     """Read ``member`` from every zip archive matched by ``path``."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
     return archive_lines(archives, member, encoding)
+
+
+def archived_lines(spark: SparkSession, data_dir: str, member: str = "export/ratings.dat") -> DataFrame:
+    """Lines of ``member`` in every archive of the ``archives`` table (archive, content)."""
+    table = spark.read.schema("archive string, content binary").parquet(table_path(data_dir, "archives"))
+    return archive_lines(table.withColumnRenamed("archive", "path"), member)

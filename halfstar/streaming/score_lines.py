@@ -8,6 +8,7 @@ stream-static join) and appended to the scored table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,24 @@ def scored_table(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*SCORED_COLUMNS)
 
 
+def saved_model(spark: SparkSession, folder: str) -> AdditiveModel | None:
+    """The model in ``folder`` if its saving was completed. Parameters are written
+    last, with a success marker that Spark leaves when a write is done."""
+    try:
+        spark.read.format("binaryFile").load(f"{folder}/params/_SUCCESS").count()
+    except AnalysisException:
+        return None
+    return AdditiveModel.load(spark, folder)
+
+
 def stream_score_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Fit and save the final model, score the rating-line stream with it,
-    and return every scored line."""
+    """Score the rating-line stream with the final model and return every
+    scored line. The model is fitted when the job first starts in ``folder``; a
+    restart there goes on with the same model, whatever ratings came since."""
     out = folder or run_folder(spark, "score-lines-stream")
-    model = AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir)).save(f"{out}/model")
+    model = saved_model(spark, f"{out}/model")
+    if model is None:
+        model = AdditiveModel.fit(train_ratings(spark, data_dir), films(spark, data_dir)).save(f"{out}/model")
     run_score_lines(spark, table_glob(data_dir, "rating_lines"), model, out)
     return scored_table(spark, out)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.operators.model import AdditiveModel
-from halfstar.operators.skew import join_splitting_hot_keys
+from halfstar.operators.skew import hot_keys, join_splitting_hot_keys
 from halfstar.plans.common import films, train_ratings
 
 
@@ -13,10 +13,17 @@ def test_hot_key_join_equals_plain_join(spark):
     small = spark.createDataFrame([(k, f"s{k}") for k in range(0, 2000, 3)], "k long, s string")
     for how in ("inner", "left"):
         plain = big.join(small, ["k"], how)
-        split = join_splitting_hot_keys(big, small, ["k"], how, 2000, ["v"], rows_per_task=50, max_hot=8)
+        split = join_splitting_hot_keys(big, small, ["k"], how, 2000, ["v"], rows_per_task=50)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
+def test_no_part_of_many_hot_keys_is_large(spark):
+    # 3,000 keys above the limit, one of them far above it
+    big = spark.range(60_000).selectExpr("id % 3000 AS k").union(spark.range(20_000).selectExpr("7L AS k"))
+    parts = {r["k"]: r["_splits"] for r in hot_keys(big, ["k"], rows_per_task=10).collect()}
+    assert len(parts) == 3000 and parts[7] == 2002 and parts[8] == 2
+
+
 def test_model_fit_with_hot_keys_split(spark, data_root):
     d = f"{data_root}/sf0.001"
     train = train_ratings(spark, d)

@@ -51,3 +51,20 @@ def test_score_lines_resume(spark, data_root, tmp_path):
     assert got.count() == expected.count()
     assert got.select("file_name", "line_no").distinct().count() == got.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_restarted_job_keeps_its_first_model(spark, data_root, tmp_path):
+    from halfstar.streaming.score_lines import stream_score_lines
+    d = f"{data_root}/sf0.001"
+    ours, out = tmp_path / "data", str(tmp_path / "out")
+    for name in ("films", "rating_lines", "ratings"):
+        table = spark.read.parquet(f"{d}/{name}.parquet")
+        (table.where("user_id % 2 = 0") if name == "ratings" else table).write.parquet(str(ours / f"{name}.parquet"))
+    first = stream_score_lines(spark, str(ours), out)
+    rows = {(r.file_name, r.line_no): r.prediction for r in first.collect()}
+    spark.read.parquet(f"{d}/ratings.parquet").write.mode("append").parquet(str(ours / "ratings.parquet"))
+    read_rating_lines(spark, d).selectExpr("file_name", "line_no + 1000000 AS line_no", "line").write.mode(
+        "append").parquet(str(ours / "rating_lines.parquet"))
+    again = {(r.file_name, r.line_no): r.prediction for r in stream_score_lines(spark, str(ours), out).collect()}
+    assert len(again) == 2 * len(rows) and rows
+    assert all(again[f, n] == again[f, n + 1_000_000] == p for (f, n), p in rows.items())
