@@ -38,6 +38,7 @@ _TO_ESCAPE = re.compile(rf"([<\[])(\\*)(?={_REST})")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)(?={_REST})")
 LEARNED_ROLE = "assistant"
 DIGEST_BYTES = 16
+PARTS = ["first_position", "ids", "learn_from", "learn_to"]
 
 
 def escape(text: str) -> str:
@@ -54,6 +55,11 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [tuple(map(unescape, t.removesuffix(END).split(MIDDLE))) for t in turns]
 
 
+def id_type(tokenizer) -> str:
+    """How token ids are stored: in 16 bits where the vocabulary fits, else in 32."""
+    return "<u2" if tokenizer.n_vocab <= 1 << 16 else "<u4"
+
+
 def conversation_turns(conversations: DataFrame) -> DataFrame:
     """(conv_id, turns) with turns in order; equal turn numbers by role, then text."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -63,11 +69,11 @@ def conversation_turns(conversations: DataFrame) -> DataFrame:
 def turn_nodes(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per turn of a conversation: the node it belongs to, the node's tokens,
     which of them are learned, and the position of its first token."""
-    names = ["conv_id", "path", "role", "first_position", "n_tokens", "learn_from", "learn_to", "ids"]
+    names = ["conv_id", "node", "path", "role", "first_position", "n_tokens", "learn_from", "learn_to", "ids"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        encode = lambda text: tokenizer.encode_to_numpy(text, disallowed_special=())
+        encode, kind = tokenizer.encode_ordinary, id_type(tokenizer)
         for b in batches:
             rows = []
             for conv_id, turns in zip(*(c.to_pylist() for c in b.columns)):
@@ -78,50 +84,69 @@ def turn_nodes(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
                     path += hashlib.blake2b(b"%s%d:%s%s" % (path[-DIGEST_BYTES:], len(role), role.encode(), text.encode()),
                                             digest_size=DIGEST_BYTES).digest()
                     head, body, tail = encode(START + escape(role) + MIDDLE), encode(escape(text)), encode(END)
-                    ids = np.concatenate((head, body, tail)).astype("<u4")
+                    ids = np.array(head + body + tail, kind)
                     learned = len(body) if role == LEARNED_ROLE else 0
-                    rows.append((conv_id, path, role, position, len(ids), len(head), len(head) + learned, ids.tobytes()))
+                    rows.append((conv_id, path[-DIGEST_BYTES:], path, role, position, len(ids), len(head), len(head) + learned, ids.tobytes()))
                     position += len(ids)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k in ("path", "ids") else pa.string() if k == "role" else pa.int64())
+                    [pa.array(c, pa.binary() if k in ("node", "path", "ids") else pa.string() if k == "role" else pa.int64())
                      for k, c in zip(names, zip(*rows))], names)
     return conversation_turns(conversations).mapInArrow(
-        build, "conv_id long, path binary, role string, first_position long, n_tokens long, learn_from long, "
+        build, "conv_id long, node binary, path binary, role string, first_position long, n_tokens long, learn_from long, "
                "learn_to long, ids binary")
 
 
+def ancestor_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node on a conversation's way, the intervals of the nodes before it.
+    Neighbouring intervals become one, so a long conversation stays short."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for b in batches:
+        nodes, starts, above = [], [], []
+        for way in b.column(0).to_pylist():
+            seen: list[dict[str, int]] = []
+            for step in way:
+                nodes.append(step["node"])
+                starts.append(step["start"])
+                above.append(seen)
+                if seen and seen[-1]["end"] == step["start"]:
+                    seen = [*seen[:-1], {"start": seen[-1]["start"], "end": step["end"]}]
+                else:
+                    seen = [*seen, {"start": step["start"], "end": step["end"]}]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(starts, pa.int64()), pa.array(above, kind)],
+                                         ["node", "start", "ancestors"])
+
+
 def prefix_tree(conversations: DataFrame, tokenizer_path: str) -> tuple[DataFrame, DataFrame]:
     """The tree's nodes and the conversations' way through it.
 
-    Nodes: (path, role, start, n_tokens, first_position, learn_from, learn_to, ids,
-    ancestors). ``start`` is the place on the line, ``ids`` are little-endian unsigned
-    32-bit token ids, ``ancestors`` are the (start, end) intervals of the line that the
-    node attends to besides itself, root first. Members: (conv_id, path), one row per turn.
+    Nodes: (node, role, start, n_tokens, first_position, learn_from, learn_to, ids,
+    ancestors). ``start`` is the place on the line, ``ids`` are little-endian
+    token ids of ``id_type``, ``ancestors`` are the (start, end) intervals of the line that the
+    node attends to besides itself, root first. Members: (conv_id, node), one row per turn.
 
     Null roles and texts count as empty. Repeated rows are turns of their own, and
     rows without a conv_id form one conversation. An empty table gives an empty tree.
     """
     turns = materialize(turn_nodes(conversations, tokenizer_path), "turns")
-    # equal paths have equal tokens; partial aggregation keeps one row per node and task
-    distinct = turns.drop("conv_id").dropDuplicates(["path"])
-    nodes = materialize(running_totals(distinct, [F.col("path")], "n_tokens", "start", "tree-order"), "nodes")
-    depth = F.length("path") / DIGEST_BYTES
-    above = nodes.where(depth > 1).select(
-        F.col("path").alias("node"), F.explode(F.sequence(F.lit(1), (depth - 1).cast("int"))).alias("level"))
-    above = above.select("node", F.substring("node", F.lit(1), F.col("level") * DIGEST_BYTES).alias("path"))
-    intervals = (above.join(nodes.select("path", "start", (F.col("start") + F.col("n_tokens")).alias("end")), "path")
-                 .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ancestors")))
-    tree = nodes.join(intervals.withColumnRenamed("node", "path"), "path", "left").withColumn(
-        "ancestors", F.coalesce("ancestors", F.array().cast("array<struct<start: long, end: long>>")))
-    return tree, turns.select("conv_id", "path")
+    # places and intervals are worked out on narrow rows; the tokens move once
+    sizes = turns.groupBy("node").agg(F.min("path").alias("path"), F.max("n_tokens").alias("n_tokens"))
+    places = materialize(running_totals(sizes, [F.col("path")], "n_tokens", "start", "tree-order"), "places")
+    spots = places.select("node", "start", (F.col("start") + F.col("n_tokens")).alias("end"))
+    ways = turns.select("conv_id", "node", "first_position").join(spots, "node").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_position", "node", "start", "end"))).alias("way"))
+    intervals = ways.select("way").mapInArrow(
+        ancestor_intervals, "node binary, start long, ancestors array<struct<start: long, end: long>>").dropDuplicates(["node"])
+    # equal nodes have equal tokens; partial aggregation keeps one row per node and task
+    tree = turns.drop("conv_id", "path").dropDuplicates(["node"]).join(intervals, "node")
+    return tree, turns.select("conv_id", "node")
 
 
 def read_back(tree: DataFrame, members: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each conversation as its tokens in the tree say: (conv_id, roles, texts,
     learned, formatted_chars), with ``learned`` the texts under the loss mask."""
-    part = F.struct("first_position", "ids", "learn_from", "learn_to")
-    whole = members.join(tree, "path").groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    part = F.struct(*PARTS)
+    whole = members.join(tree.select("node", *PARTS), "node").groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
@@ -129,7 +154,7 @@ def read_back(tree: DataFrame, members: DataFrame, tokenizer_path: str) -> DataF
         for b in batches:
             out = []
             for parts in b.column(1).to_pylist():
-                ids = [np.frombuffer(p["ids"], "<u4") for p in parts]
+                ids = [np.frombuffer(p["ids"], id_type(tokenizer)) for p in parts]
                 formatted = text_of(np.concatenate(ids))
                 turns = parse_turns(formatted)
                 learned = [unescape(text_of(x[p["learn_from"]:p["learn_to"]])) for x, p in zip(ids, parts)
