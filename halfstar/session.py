@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffles, turns joins with a small measured side into broadcasts and splits
 # skewed join partitions at run time; UTC keeps day and year boundaries fixed.
-# Streaming state (one entry per film, or per day and user, kept without a
-# watermark because rows may arrive years late) lives in RocksDB on local
-# disk rather than in executor memory, and is checkpointed to the shared
-# folder like any other state.
+# Streaming state (one entry per film, kept without a watermark because rows
+# may arrive years late) lives in RocksDB on local disk rather than in
+# executor memory, and is checkpointed to the shared folder like any other
+# state.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -1,9 +1,9 @@
 """Ratings and distinct raters per UTC day over a ratings stream.
 
 Rows may arrive years after their rating time, so no watermark can close a
-day. The state holds a count per (day, user); a day's distinct raters are
-the number of its (day, user) keys, which stays exact however late a row
-comes.
+day. The stream therefore keeps no state: each micro-batch writes its own
+counts per (day, user), and reading adds them up. A day's distinct raters
+are its (day, user) keys, which stays exact however late a row comes.
 """
 
 from __future__ import annotations
@@ -14,28 +14,34 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import is_valid_rating, utc_day
 from halfstar.session import run_folder
 from halfstar.sources.tables import RATINGS_SCHEMA
-from halfstar.streaming.common import (batch_writer, latest_per_key, read_batches, read_stream,
-                                       run_to_end, table_glob)
+from halfstar.streaming.common import batch_writer, read_batches, read_stream, run_to_end, table_glob
+
+
+def write_batch_counts(table: str):
+    """foreachBatch function writing one micro-batch's counts per day and user."""
+    write = batch_writer(table)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n")), batch_id)
+    return count
 
 
 def run_daily_counts(spark: SparkSession, source: str, folder: str,
                      max_files_per_trigger: int | None = None) -> None:
     raw = read_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    per_user_day = (raw.where(is_valid_rating("rating") & F.col("ts").isNotNull())
-                    .groupBy(utc_day("ts").alias("day"), "user_id")
-                    .agg(F.count(F.lit(1)).alias("n")))
-    q = (per_user_day.writeStream.outputMode("update")
-         .foreachBatch(batch_writer(f"{folder}/updates"))
+    dated = (raw.where(is_valid_rating("rating") & F.col("ts").isNotNull())
+             .select(utc_day("ts").alias("day"), "user_id"))
+    q = (dated.writeStream.foreachBatch(write_batch_counts(f"{folder}/counts"))
          .option("checkpointLocation", f"{folder}/checkpoints/daily")
          .trigger(availableNow=True).start())
     run_to_end([q])
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> DataFrame:
-    updates = read_batches(spark, f"{folder}/updates", "day date, user_id bigint, n bigint")
-    latest = latest_per_key(updates, ["day", "user_id"], ["n"])
-    return latest.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_ratings"),
-                                     F.count(F.lit(1)).cast("bigint").alias("n_users"))
+    batches = read_batches(spark, f"{folder}/counts", "day date, user_id bigint, n bigint")
+    per_user = batches.groupBy("day", "user_id").agg(F.sum("n").alias("n"))
+    return per_user.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_ratings"),
+                                       F.count(F.lit(1)).cast("bigint").alias("n_users"))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
