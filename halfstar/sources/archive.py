@@ -23,7 +23,7 @@ BATCH_LINES = 50_000
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 
 
-def _member_lines(member: str, encoding: str):
+def _member_lines(members: list[str], encoding: str):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -31,7 +31,8 @@ def _member_lines(member: str, encoding: str):
                     yield pd.DataFrame([(path, None, 0, None)], columns=["archive", "member", "line_no", "line"])
                     continue
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    names = [n for n in archive.namelist() if n == member or n.endswith("/" + member)]
+                    names = [n for n in archive.namelist()
+                             if any(n == member or n.endswith("/" + member) for member in members)]
                     for name in names:
                         rows = []
                         with archive.open(name) as fh:
@@ -45,12 +46,13 @@ def _member_lines(member: str, encoding: str):
     return lines
 
 
-def archive_lines(archives: DataFrame, member: str, encoding: str = "utf-8") -> DataFrame:
-    """Lines of ``member`` (a name or a path suffix) in each archive of a
+def archive_lines(archives: DataFrame, member: str | list[str], encoding: str = "utf-8") -> DataFrame:
+    """Lines of ``member`` (a name or a path suffix, or several) in each archive of a
     binary-file frame (path, content). Line numbers start at 1; the line
     break is removed, a carriage return before it is kept. An archive that cannot
     be read, for example one that is cut off, gives one row without member and line."""
-    return archives.select("path", "content").mapInPandas(_member_lines(member, encoding), ARCHIVE_LINES_SCHEMA)
+    members = [member] if isinstance(member, str) else member
+    return archives.select("path", "content").mapInPandas(_member_lines(members, encoding), ARCHIVE_LINES_SCHEMA)
 
 
 def read_archive_lines(spark: SparkSession, path: str, member: str, encoding: str = "utf-8") -> DataFrame:
@@ -59,7 +61,7 @@ def read_archive_lines(spark: SparkSession, path: str, member: str, encoding: st
     return archive_lines(archives, member, encoding)
 
 
-def archived_lines(spark: SparkSession, data_dir: str, member: str = "export/ratings.dat") -> DataFrame:
+def archived_lines(spark: SparkSession, data_dir: str, member: str | list[str] = "export/ratings.dat") -> DataFrame:
     """Lines of ``member`` in every archive of the ``archives`` table (archive, content)."""
     table = spark.read.schema("archive string, content binary").parquet(table_path(data_dir, "archives"))
     return archive_lines(table.withColumnRenamed("archive", "path"), member)
