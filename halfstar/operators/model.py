@@ -22,14 +22,15 @@ Scoring is two left joins and array arithmetic, with no fan-out per genre.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import (HIGH, LOW, clamp, guard_side, guarded_residual, shrunk)
-from halfstar.operators.skew import ROWS_PER_TASK, join_splitting_hot_keys
-from halfstar.operators.tags import items_with_tags, tag_sums_from_items
+from halfstar.operators.skew import ROWS_PER_TASK, hot_from_counts, join_splitting_hot_keys
+from halfstar.operators.tags import items_with_tags, tag_sums_from_items, tags_with_means
+from halfstar.session import materialize
 
 ITEM_PENALTY = 2.3
 TAG_PENALTY = 4.3
@@ -87,23 +88,34 @@ class ModelParts:
 
 
 def fit_parts(train: DataFrame, films: DataFrame, item_penalty: float = ITEM_PENALTY,
-              tag_penalty: float = TAG_PENALTY, rows_per_task: int = ROWS_PER_TASK,
-              mu_n: tuple[float, int] | None = None) -> ModelParts:
+              tag_penalty: float = TAG_PENALTY, rows_per_task: int = ROWS_PER_TASK) -> ModelParts:
+    """The parts of a fit. The sums per film are written to the shared folder; the rest is lazy."""
     if "ts" not in train.columns:
         train = train.withColumn("ts", F.lit(None).cast("bigint"))
     t = check_train(train.select("user_id", "film_id", "rating", "ts"))
-    mu, n = mu_n if mu_n is not None else train_totals(t)
-    items = (items_with_tags(t, films)
+    # One pass over the ratings; the totals, the genre means and the hot films all come from these sums.
+    sums = materialize(items_with_tags(t, films), "film-sums")
+    totals = sums.agg(F.sum("n_ratings").alias("n"), F.sum("sum_rating").alias("s")).first()
+    if not totals["n"]:
+        raise ValueError("no training ratings")
+    n = int(totals["n"])
+    mu = float(totals["s"]) / n
+    items = (sums
              .withColumn("raw_effect", shrunk("sum_rating", "n_ratings", mu, 0.0))
              .withColumn("effect", shrunk("sum_rating", "n_ratings", mu, item_penalty)))
     means = tag_sums_from_items(items)
-    tagged = join_splitting_hot_keys(
-        t, items.select("film_id", "tags", F.col("raw_effect").alias("b_raw"), F.col("effect").alias("b")),
-        ["film_id"], "inner", n, ["user_id", "rating", "ts"], rows_per_task)
-    user_tags = (tagged.select("user_id", "rating", F.explode("tags").alias("genre"))
-                 .groupBy("user_id", "genre")
-                 .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-                 .join(means.select("genre", F.col("mean_rating").alias("tag_mean")), "genre")
+    hot_films = hot_from_counts(sums, ["film_id"], "n_ratings", rows_per_task)
+
+    def with_films(film_columns: DataFrame) -> DataFrame:
+        return join_splitting_hot_keys(t, film_columns, ["film_id"], "inner", n, ["user_id", "rating", "ts"],
+                                       rows_per_task, hot_films)
+
+    tagged = with_films(items.select("film_id", "tags", F.col("raw_effect").alias("b_raw"), F.col("effect").alias("b")))
+    user_tags = (with_films(tags_with_means(items, means))
+                 .select("user_id", "rating", F.explode("tag_means").alias("_tag"))
+                 .groupBy("user_id", F.col("_tag.genre").alias("genre"))
+                 .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"),
+                      F.max("_tag.mean_rating").alias("tag_mean"))
                  .withColumn("raw_effect", shrunk("sum_rating", "n_ratings", "tag_mean", 0.0))
                  .withColumn("effect", shrunk("sum_rating", "n_ratings", "tag_mean", tag_penalty)))
     user_maps = (user_tags.groupBy("user_id")
@@ -133,7 +145,9 @@ def residual_rows(parts: ModelParts, collapse_duplicates: bool = False,
 def user_table(parts: ModelParts, collapse_duplicates: bool = False,
                rows_per_task: int = ROWS_PER_TASK, lo: float = LOW, hi: float = HIGH) -> DataFrame:
     """Per training user: count and mean rating, raw and fitted residuals,
-    guarded-row counts and the genre-effect map."""
+    guarded-row counts and the genre-effect map. The maps are written first:
+    the residuals and the result both read them."""
+    parts = replace(parts, user_maps=materialize(parts.user_maps, "user-genre-maps"))
     rows = residual_rows(parts, collapse_duplicates, rows_per_task)
     out_raw = (F.col("q_raw") > hi) | (F.col("q_raw") < lo)
     out = (F.col("q") > hi) | (F.col("q") < lo)
@@ -178,12 +192,11 @@ class AdditiveModel:
     @classmethod
     def fit(cls, train: DataFrame, films: DataFrame, item_penalty: float = ITEM_PENALTY,
             tag_penalty: float = TAG_PENALTY, collapse_duplicates: bool = False,
-            lo: float = LOW, hi: float = HIGH, rows_per_task: int = ROWS_PER_TASK,
-            mu_n: tuple[float, int] | None = None) -> "AdditiveModel":
+            lo: float = LOW, hi: float = HIGH, rows_per_task: int = ROWS_PER_TASK) -> "AdditiveModel":
         """Fit on training rows (user_id, film_id, rating[, ts]) and the
-        catalogue (film_id, genres). Only mu and the row count are computed
-        now; the tables stay lazy until used or saved."""
-        parts = fit_parts(train, films, item_penalty, tag_penalty, rows_per_task, mu_n)
+        catalogue (film_id, genres). The sums per film and the users' genre
+        effects are written now; the tables stay lazy until used or saved."""
+        parts = fit_parts(train, films, item_penalty, tag_penalty, rows_per_task)
         users = user_table(parts, collapse_duplicates, rows_per_task, lo, hi)
         items = parts.items.select("film_id", F.col("n_ratings").cast("bigint"), "sum_rating",
                                    "raw_effect", "effect", "tags")

@@ -23,26 +23,31 @@ ROWS_PER_TASK = 2_000_000
 def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Keys of ``big`` with more than ``rows_per_task`` rows, and the number of
     sub-keys that brings each part down to about that many."""
-    return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > rows_per_task)
-            .select(*keys, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_splits")))
+    return hot_from_counts(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n", rows_per_task)
+
+
+def hot_from_counts(counts: DataFrame, keys: list[str], count: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``hot_keys`` from a table that already has each key's number of rows."""
+    return (counts.where(F.col(count) > rows_per_task)
+            .select(*keys, F.ceil(F.col(count) / rows_per_task).cast("int").alias("_splits")))
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str,
                             total: int | None, salt_cols: list[str],
-                            rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                            rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split.
 
     ``small`` must hold at most one row per key. ``total`` is the row count of
     ``big`` when known; when it is below ``rows_per_task`` no key can be hot
     and the plain join is used. ``salt_cols`` are columns of ``big`` hashed to
-    pick a sub-key, so a retried task picks the same one.
+    pick a sub-key, so a retried task picks the same one. A caller that has
+    counted the keys already passes ``hot``, made by ``hot_from_counts``.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep one small row per big row")
     if total is not None and total <= rows_per_task:
         return big.join(small, keys, how)
-    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, keys, rows_per_task))
     salted_big = (big.join(hot, keys, "left")
                   .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64(*salt_cols), F.col("_splits")).cast("int")))

@@ -46,6 +46,15 @@ def tag_sums_from_items(items: DataFrame) -> DataFrame:
             .withColumn("mean_rating", F.col("sum_rating") / F.col("n_ratings")))
 
 
+def tags_with_means(items: DataFrame, means: DataFrame) -> DataFrame:
+    """(film_id, tag_means): each genre occurrence of a film with the genre's
+    mean rating, in no particular order. A table of films is small next to the
+    ratings, so genres meet their means here and not once per rating or user."""
+    return (items.select("film_id", F.explode("tags").alias("genre"))
+            .join(means.select("genre", "mean_rating"), "genre")
+            .groupBy("film_id").agg(F.collect_list(F.struct("genre", "mean_rating")).alias("tag_means")))
+
+
 def items_with_tags(train: DataFrame, films: DataFrame) -> DataFrame:
     """Per film with training rows: sums and the film's tag array (null when
     the film is missing from the catalogue or has null genres)."""
