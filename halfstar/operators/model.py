@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import (HIGH, LOW, clamp, guard_side, guarded_residual, shrunk)
-from halfstar.operators.skew import ROWS_PER_TASK, hot_from_counts, join_splitting_hot_keys
+from halfstar.operators.skew import ROWS_PER_TASK, hot_from_counts, hot_keys, join_splitting_hot_keys
 from halfstar.operators.tags import items_with_tags, tag_sums_from_items, tags_with_means
 from halfstar.session import materialize
 
@@ -107,7 +107,7 @@ def fit_parts(train: DataFrame, films: DataFrame, item_penalty: float = ITEM_PEN
     hot_films = hot_from_counts(sums, ["film_id"], "n_ratings", rows_per_task)
 
     def with_films(film_columns: DataFrame) -> DataFrame:
-        return join_splitting_hot_keys(t, film_columns, ["film_id"], "inner", n, ["user_id", "rating", "ts"],
+        return join_splitting_hot_keys(t, film_columns, ["film_id"], "inner", ["user_id", "rating", "ts"],
                                        rows_per_task, hot_films)
 
     tagged = with_films(items.select("film_id", "tags", F.col("raw_effect").alias("b_raw"), F.col("effect").alias("b")))
@@ -134,8 +134,8 @@ def residual_rows(parts: ModelParts, collapse_duplicates: bool = False,
         # which ts is left is arbitrary, so it must not pick a row's task
         base, salt = base.dropDuplicates(["user_id", "film_id", "rating"]), ["film_id", "rating"]
     mu = F.lit(parts.mu)
-    return (join_splitting_hot_keys(base, parts.user_maps, ["user_id"], "left", parts.n_train,
-                                    salt, rows_per_task)
+    hot_users = hot_keys(parts.train, ["user_id"], rows_per_task)
+    return (join_splitting_hot_keys(base, parts.user_maps, ["user_id"], "left", salt, rows_per_task, hot_users)
             .withColumn("a_raw", mean_tag_effect("tags", "tag_effects", "raw_effect"))
             .withColumn("a", mean_tag_effect("tags", "tag_effects", "effect"))
             .withColumn("q_raw", mu + F.col("b_raw") + F.col("a_raw"))

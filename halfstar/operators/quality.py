@@ -55,8 +55,8 @@ def _as_issue_rows(one_row: DataFrame, issues: list[str]) -> DataFrame:
 def quality_summary(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Number of ratings rows under each validation issue; all seven issues
     always appear. The rows are shuffled once, grouped whole; one aggregate
-    over those groups gives the five row-level counts, and one over their
-    (user, film) pairs, joined to the catalogue, gives the other two."""
+    over those groups gives the five row-level counts. Their (user, film) pairs
+    are summed up per film, and only films meet the catalogue."""
     rows = _row_groups(ratings)
     r = F.col("rating")
     c = F.col("copies")
@@ -69,11 +69,13 @@ def quality_summary(ratings: DataFrame, films: DataFrame) -> DataFrame:
         F.sum(c - 1).alias("exact_repeat"),
     )
     catalogue = films.select("film_id").distinct().withColumn("_known", F.lit(True))
-    pairs = (rows.groupBy("user_id", "film_id").agg(F.sum(c).alias("n"))
-             .join(catalogue, "film_id", "left"))
-    per_pair = pairs.agg(
+    per_film = (rows.groupBy("user_id", "film_id").agg(F.sum(c).alias("n"))
+                .groupBy("film_id").agg(F.sum("n").alias("n"),
+                                        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated"))
+                .join(catalogue, "film_id", "left"))
+    per_pair = per_film.agg(
         F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("unknown_film"),
-        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_pair"))
+        F.sum("repeated").alias("repeated_pair"))
     out = (_as_issue_rows(per_row, ["null_rating", "nan_rating", "bad_rating", "null_ts", "exact_repeat"])
            .unionByName(_as_issue_rows(per_pair, ["unknown_film", "repeated_pair"])))
     return out.select("issue", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))

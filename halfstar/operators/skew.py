@@ -33,20 +33,18 @@ def hot_from_counts(counts: DataFrame, keys: list[str], count: str, rows_per_tas
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str,
-                            total: int | None, salt_cols: list[str],
-                            rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
+                            salt_cols: list[str], rows_per_task: int = ROWS_PER_TASK,
+                            hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split.
 
-    ``small`` must hold at most one row per key. ``total`` is the row count of
-    ``big`` when known; when it is below ``rows_per_task`` no key can be hot
-    and the plain join is used. ``salt_cols`` are columns of ``big`` hashed to
-    pick a sub-key, so a retried task picks the same one. A caller that has
-    counted the keys already passes ``hot``, made by ``hot_from_counts``.
+    ``small`` must hold at most one row per key. ``salt_cols`` are columns of
+    ``big`` hashed to pick a sub-key, so a retried task picks the same one. A
+    caller that can count the keys on a cheaper table than ``big`` passes
+    ``hot``, made by ``hot_keys`` or ``hot_from_counts``. Every table takes the
+    same way, whatever its size; without hot keys each key has one part.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep one small row per big row")
-    if total is not None and total <= rows_per_task:
-        return big.join(small, keys, how)
     hot = F.broadcast(hot if hot is not None else hot_keys(big, keys, rows_per_task))
     salted_big = (big.join(hot, keys, "left")
                   .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))

@@ -22,8 +22,6 @@ chunks by many tasks, however many copies there are.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,6 @@ from halfstar.session import materialize
 MAX_ROWS_HINT = 10 ** 12
 # Target rows in the boundary bucket that one task ranks exactly.
 BOUNDARY_ROWS = 1_000_000
-MAX_HEX_DIGITS = 6
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
@@ -56,7 +53,7 @@ def bucket_digits(n_rows: int) -> int:
     """Hex digits of the md5 prefix so that a bucket holds about
     BOUNDARY_ROWS rows."""
     digits = 1
-    while digits < MAX_HEX_DIGITS and n_rows / (16 ** digits) > BOUNDARY_ROWS:
+    while n_rows / (16 ** digits) > BOUNDARY_ROWS:
         digits += 1
     return digits
 
@@ -85,7 +82,7 @@ def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
     x = (df.select("*", fold_col)
          .withColumn("_stratum", stratum_of(target, breaks))
          .withColumn("_key", split_order_key(seed_of_fold))
-         .withColumn("_bucket", F.conv(F.substring("_key", 1, digits), 16, 10).cast("int")))
+         .withColumn("_bucket", F.conv(F.substring("_key", 1, digits), 16, 10).cast("bigint")))
     counts = x.groupBy("fold", "_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("fold", "_stratum").orderBy("_bucket")
     cum = (counts.withColumn("_after", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -177,7 +174,10 @@ def repeated_holdout(df: DataFrame, folds: int = 10, first_seed: int = 201,
 def repair_holdout(split: DataFrame) -> DataFrame:
     """Keep a held row held only if its user and its film each occur in a
     kept row, checked once against the kept rows. Adds ``side``:
-    'validation' or 'dev'."""
+    'validation' or 'dev'. The repair reads the split four times, so the split
+    is written to the shared folder first; of the result only the held rows,
+    which alone can change, are written again."""
+    split = materialize(split, "holdout")
     kept = split.where(~F.col("held"))
     users = kept.select("user_id").distinct().withColumn("_u", F.lit(True))
     films = kept.select("film_id").distinct().withColumn("_f", F.lit(True))
@@ -186,7 +186,7 @@ def repair_holdout(split: DataFrame) -> DataFrame:
             .withColumn("side", F.when(F.col("_u") & F.col("_f"), F.lit("validation"))
                         .otherwise(F.lit("dev")))
             .drop("_u", "_f"))
-    return kept.withColumn("side", F.lit("dev")).unionByName(held).drop("held")
+    return kept.withColumn("side", F.lit("dev")).unionByName(materialize(held, "repaired")).drop("held")
 
 
 def three_way_split(valid: DataFrame, validation_seed: int = 1, validation_fraction: float = 0.1,
@@ -194,21 +194,10 @@ def three_way_split(valid: DataFrame, validation_seed: int = 1, validation_fract
     """Label each valid rating 'train', 'test' or 'validation': a repaired
     holdout for validation, then an unrepaired holdout of the rest for test,
     with strata recomputed on the rest."""
-    # The repair reads the holdout four times (kept users, kept films, held
-    # rows, kept rows) and the second split reads the repaired result four
-    # times (summary, bucket counts, two labelling passes). Writing each to
-    # the shared folder once cuts the lineage, so the md5 passes over the
-    # input run once instead of once per read.
-    holdout = materialize(stratified_split(valid, validation_seed, validation_fraction), "first-holdout")
-    first = materialize(repair_holdout(holdout), "first-split")
+    first = repair_holdout(stratified_split(valid, validation_seed, validation_fraction))
     validation = first.where(F.col("side") == "validation").drop("side")
     dev = first.where(F.col("side") == "dev").drop("side")
     second = stratified_split(dev, test_seed, test_fraction)
     return (second.withColumn("split", F.when(F.col("held"), F.lit("test")).otherwise(F.lit("train")))
             .drop("held")
             .unionByName(validation.withColumn("split", F.lit("validation"))))
-
-
-def expected_held(n_per_stratum: list[int], fraction: float) -> int:
-    """Sum over strata of ceil(n x fraction), in double arithmetic."""
-    return sum(math.ceil(n * float(fraction)) for n in n_per_stratum)

@@ -8,14 +8,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import clamp, rmse
+from halfstar.functions.columns import rmse
 from halfstar.operators import splits
+from halfstar.operators.factors import predict_with_factors
 from halfstar.operators.model import AdditiveModel
 from halfstar.operators.quality import quarantined_ratings
 from halfstar.plans.common import (SPLIT_MODEL_CTES, THREE_WAY_CTES, VALID_CTE, films, model_rmse_sql,
                                    score_ctes, split_ctes, train_ratings)
 from halfstar.plans.scoring import model_rmse_table
-from halfstar.session import input_fingerprint, reusable_table, run_folder, shared_dir
+from halfstar.session import input_fingerprint, reusable_table, run_folder
 from halfstar.sources.tables import read_ratings, table_path
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "ts"]
@@ -112,67 +113,17 @@ def validation_rmse(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.lit(model.mu).alias("mu"))
 
 
-def residual_factorization(spark: SparkSession, data_dir: str, rank: int = 8,
-                           reg: float = 0.5, iterations: int = 10, seed: int = 7) -> DataFrame:
-    """Model 4 plus low-rank user and film factors learnt by alternating
-    least squares on model 4's train residuals, scored on the test split.
-
-    The factor term enters with a weight chosen on a holdout of the train
-    rows (least squares, limited to [0, 1]), so residuals that carry no
-    structure give a weight near 0 instead of adding noise.
-    """
+def residual_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of the final model plus low-rank factors of its residuals, so
+    far as factors lower the error on held-out train rows."""
     labelled = three_way_split(spark, data_dir)
     train = labelled.where(F.col("split") == "train").select(*RATING_COLUMNS)
     test = labelled.where(F.col("split") == "test").select("user_id", "film_id", "rating")
-    model = AdditiveModel.fit(train, films(spark, data_dir))
-    residuals = (model.predict(train, "4")
-                 .withColumn("residual", F.col("rating") - F.col("prediction")))
-    _check_int_ids(residuals)
-    inner = splits.stratified_split(residuals, seed=seed, fraction=0.2)
-    fit_part = inner.where(~F.col("held"))
-    check_part = inner.where(F.col("held"))
-    factors = _als(rank, reg, iterations, seed).fit(_als_input(fit_part))
-    fitted = factors.transform(_als_input(check_part)).select("residual", _factor_term())
-    row = fitted.agg(F.sum(F.col("residual") * F.col("f")).alias("ef"), F.sum(F.col("f") * F.col("f")).alias("ff")).first()
-    weight = 0.0 if not row["ff"] else min(1.0, max(0.0, float(row["ef"]) / float(row["ff"])))
-    factors = _als(rank, reg, iterations, seed).fit(_als_input(residuals))
-    base = model.predict(test, "4")
-    scored = (factors.transform(base.withColumn("user_id", F.col("user_id").cast("int"))
-                                .withColumn("film_id", F.col("film_id").cast("int")))
-              .select("rating", "prediction", _factor_term())
-              .withColumn("adjusted", clamp(F.col("prediction") + F.lit(weight) * F.col("f"))))
-    return scored.agg(rmse("rating", "adjusted").alias("rmse"),
-                      F.count(F.lit(1)).cast("bigint").alias("n_rows")) \
+    return predict_with_factors(train, films(spark, data_dir), test).agg(
+        rmse("rating", "prediction").alias("rmse"), F.count(F.lit(1)).cast("bigint").alias("n_rows")) \
         .select(F.lit("4+factors").alias("model"), "rmse", "n_rows")
 
 
-def _als(rank: int, reg: float, iterations: int, seed: int):
-    from pyspark.ml.recommendation import ALS
-    shared_dir(SparkSession.getActiveSession())
-    als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed,
-              userCol="user_id", itemCol="film_id", ratingCol="residual",
-              coldStartStrategy="nan", checkpointInterval=5)
-    als.setPredictionCol("factor_product")
-    return als
-
-
-def _als_input(df: DataFrame) -> DataFrame:
-    return df.select(F.col("user_id").cast("int"), F.col("film_id").cast("int"), "residual")
-
-
-def _factor_term():
-    """The factor product, 0 for a user or film without factors."""
-    p = F.col("factor_product")
-    return F.when(p.isNull() | F.isnan(p), F.lit(0.0)).otherwise(p).alias("f")
-
-
-def _check_int_ids(df: DataFrame) -> None:
-    """The factorization stores ids as 32-bit integers."""
-    row = df.agg(F.min("user_id"), F.max("user_id"), F.min("film_id"), F.max("film_id")).first()
-    if row[0] is not None and (min(row[0], row[2]) < -(2 ** 31) or max(row[1], row[3]) >= 2 ** 31):
-        raise ValueError("user and film ids must fit 32 bits for the factorization")
-
-
 STRATIFIED_SPLIT_SQL = ("WITH " + VALID_CTE + "," + split_ctes("s", "valid", 1, 0.1) +
                         " SELECT user_id, film_id, rating, ts, held FROM s")
 

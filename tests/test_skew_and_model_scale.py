@@ -13,7 +13,7 @@ def test_hot_key_join_equals_plain_join(spark):
     small = spark.createDataFrame([(k, f"s{k}") for k in range(0, 2000, 3)], "k long, s string")
     for how in ("inner", "left"):
         plain = big.join(small, ["k"], how)
-        split = join_splitting_hot_keys(big, small, ["k"], how, 2000, ["v"], rows_per_task=50)
+        split = join_splitting_hot_keys(big, small, ["k"], how, ["v"], rows_per_task=50)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
@@ -65,8 +65,7 @@ def test_user_tag_curve_with_hot_users_split(spark, data_root):
     grid = tuning.staged_grid([(1.0, 3.0, 1.0)])
     for grain in ("tag", "rating"):
         plain = tuning.user_tag_curve(split, items.select("film_id", "tags"), means, 3.5, grid, grain)
-        hot = tuning.user_tag_curve(split, items.select("film_id", "tags"), means, 3.5, grid, grain,
-                                    total=train.count(), rows_per_task=3)
+        hot = tuning.user_tag_curve(split, items.select("film_id", "tags"), means, 3.5, grid, grain, rows_per_task=3)
         a = {(r.stage, r.penalty): (r.rmse, r.n_rows) for r in plain.collect()}
         b = {(r.stage, r.penalty): (r.rmse, r.n_rows) for r in hot.collect()}
         assert a.keys() == b.keys() and len(a) == 3
