@@ -32,7 +32,7 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 N_BYTES = 8
-# Posting lists with more members than this are split by one more byte.
+# Posting lists with more members than this are split by blocks of bits.
 LONG_LIST = 512
 
 
@@ -83,9 +83,9 @@ def list_links(prints: np.ndarray, least_bytes: int, max_bits: int) -> list[tupl
     """Links that connect a posting list's fingerprints: a spanning forest of
     all pairs that share enough bytes and differ in few enough bits.
 
-    The members of a long list are compared only where one more byte agrees,
-    position by position. A list shares one byte less than any pair needs, so
-    that loses nothing.
+    The bits that vary in a long list are dealt into one block more than a pair
+    may have differing bits. Any such pair agrees in a whole block, so members are
+    compared only where a block agrees, block by block.
     """
     n = len(prints)
     octets = prints.view(np.uint8).reshape(n, -1)
@@ -107,11 +107,13 @@ def list_links(prints: np.ndarray, least_bytes: int, max_bits: int) -> list[tupl
     if n <= LONG_LIST:
         compare(np.arange(n))
         return links
-    for p in range(octets.shape[1]):
-        if (octets[:, p] != octets[0, p]).any():
-            order = np.argsort(octets[:, p], kind="stable")
-            for members in np.split(order, np.flatnonzero(np.diff(octets[order, p])) + 1):
-                compare(members)
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [b for b in range(64) if varying >> b & 1]
+    for block in np.array_split(bits, max_bits + 1):
+        part = prints & np.uint64(sum(1 << b for b in block.tolist()))
+        order = np.argsort(part, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            compare(members)
     return links
 
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from halfstar.llm.exact_copies import copy_groups, drop_copies
@@ -55,10 +56,11 @@ def test_any_five_positions_contain_a_group():
     assert all(any(set(g) <= set(five) for g in groups) for five in combinations(range(8), 5))
 
 
-def test_long_posting_list_connects_like_all_pairs():
+@pytest.mark.parametrize("varying", [0x0F0F_0F0F, 0x001F_1F1F, 0x0000_0FFF])
+def test_long_posting_list_connects_like_all_pairs(varying):
     rng = np.random.default_rng(2)
     base = np.uint64(0xABCD_0123_0000_0000)
-    prints = np.unique(base | rng.integers(0, 1 << 32, 700, np.uint64) & np.uint64(0x0F0F_0F0F))
+    prints = np.unique(base | rng.integers(0, 1 << 32, 700, np.uint64) & np.uint64(varying))
     assert len(prints) > 512
 
     def groups(links):
@@ -70,6 +72,18 @@ def test_long_posting_list_connects_like_all_pairs():
     assert groups(list_links(prints, 5, 3)) == groups(pairs)
 
 
+def test_long_posting_list_finds_a_link_across_three_bytes():
+    # five bytes agree throughout; the last member is within three bits of the first alone, one bit in each other byte
+    rng = np.random.default_rng(3)
+    others = rng.integers(0, 1 << 24, 4000, np.uint64)
+    first, last = np.uint64(0), np.uint64(0x010101)
+    others = others[(np.bitwise_count(others) > 3) & (np.bitwise_count(others ^ last) > 3)][:600]
+    prints = np.concatenate(([first], others, [last])) | np.uint64(0xABCD_0123_4500_0000)
+    assert len(prints) == 602
+    linked = {i for link in list_links(prints, 5, 3) for i in link}
+    assert {0, 601} <= linked
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(100, 160)] + [(i, 7) for i in range(200, 260)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
