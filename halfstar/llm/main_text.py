@@ -3,7 +3,9 @@
 A page is read as a row of words and tags. Words score positive, tags a little
 negative, and words inside menus, adverts and the like negative. One linear scan
 finds the contiguous stretch with the highest sum: the content region. Negative
-words inside it, such as an advert between two paragraphs, are left out.
+words inside it, such as an advert between two paragraphs, are left out. However long
+such a box is, it costs no more than a tag if it lies in the article or, on a page that
+marks none, between two parts of the text of one element. So it parts no article.
 
 The weights come from labelled pages, those that mark their own article with
 ``<article>`` or ``<main>``: for every kind of element, the share of its words that
@@ -16,7 +18,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,7 @@ LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option html body".split
 # Elements that may hold anything; only their names tell something.
 GENERAL = frozenset("div section ul ol dl table figure center fieldset details".split()) | LOOSE
 ARTICLE = frozenset(("article", "main"))
+CONTAINERS = (GENERAL - LOOSE) | ARTICLE
 
 # Elements and class names that hold no main text, whatever the labelled pages show.
 NEVER = frozenset(
@@ -71,17 +74,21 @@ def element_kinds(tag: str, more: str, in_article: bool) -> list[str]:
     return kinds
 
 
-def read_page(page: str) -> Iterator[tuple[str | None, bool, tuple[str, ...], bool]]:
+def read_page(page: str, unwanted: Set[str] = NEVER) -> Iterator[tuple[str | None, bool, tuple[str, ...], bool, int]]:
     """(text or None for a tag, whether a block ends, kinds of the open elements,
-    whether inside an article) for each token in page order."""
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
-    kinds, inside = (), False
+    whether inside an article, holder) for each token in page order. The holder is
+    the number of the innermost container around the token and around any element of
+    an ``unwanted`` kind that it is in."""
+    stack: list[tuple[str, tuple[str, ...], bool, int]] = []
+    outermost = ((), False, 0)
+    kinds, inside, holder = outermost
+    n_holders = 0
     for m in TOKEN.finditer(page):
         if m["text"] is not None:
-            yield m["text"], False, kinds, inside
+            yield m["text"], False, kinds, inside, holder
             continue
         tag = (m["tag"] or "").lower()
-        yield None, tag not in INLINE if tag else bool(m["skip"]) and m["skip"].lower() != "svg", kinds, inside
+        yield None, tag not in INLINE if tag else bool(m["skip"]) and m["skip"].lower() != "svg", kinds, inside, holder
         if not tag or tag in VOID:
             continue
         if tag == "body" and not m["close"]:
@@ -94,17 +101,21 @@ def read_page(page: str) -> Iterator[tuple[str | None, bool, tuple[str, ...], bo
         elif not m["more"].endswith("/"):
             if stack and stack[-1][0] == "p" and tag not in INLINE:
                 stack.pop()  # a block ends an open paragraph
-                kinds, inside = (stack[-1][1], stack[-1][2]) if stack else ((), False)
+                kinds, inside, holder = stack[-1][1:] if stack else outermost
             found = element_kinds(tag, m["more"], inside)
             if tag not in LOOSE or len(found) > 1:
-                stack.append((tag, kinds + tuple(k for k in found if k not in GENERAL), inside or tag in ARTICLE))
-        kinds, inside = (stack[-1][1], stack[-1][2]) if stack else ((), False)
+                kinds += tuple(k for k in found if k not in GENERAL)
+                if tag in CONTAINERS and unwanted.isdisjoint(kinds):
+                    n_holders += 1
+                    holder = n_holders
+                stack.append((tag, kinds, inside or tag in ARTICLE, holder))
+        kinds, inside, holder = stack[-1][1:] if stack else outermost
 
 
 def count_words(page: str) -> Counter:
     """(kind, inside the article or not) -> words, for a page that marks its article."""
     words: Counter = Counter()
-    for text, _, kinds, inside in read_page(page):
+    for text, _, kinds, inside, _ in read_page(page):
         if text and (n := len(text.split())):
             good = inside and NEVER.isdisjoint(kinds)
             words.update(dict.fromkeys(((k, good) for k in kinds), n))
@@ -140,8 +151,8 @@ def learn_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[str, float]:
 
 def extract(page: str, weights: dict[str, float]) -> str:
     """The main text: blocks in page order, joined by a blank; empty if there is none."""
-    tokens = list(read_page(page))
-    marked = any(inside for *_, inside in tokens)
+    tokens = list(read_page(page, {k for k, w in weights.items() if w < 0}))
+    marked = any(inside for *_, inside, _ in tokens)
     known: dict[tuple, float] = {}
 
     def word_score(kinds: tuple[str, ...], inside: bool) -> float:
@@ -153,20 +164,29 @@ def extract(page: str, weights: dict[str, float]) -> str:
             known[key] = min(scores, default=1.0)
         return known[key]
 
+    scores = [word_score(kinds, inside) if text else TAG_SCORE for text, _, kinds, inside, _ in tokens]
+    # where the wanted words of each holder begin and end
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for at, ((text, *_, holder), score) in enumerate(zip(tokens, scores)):
+        if text and score > 0 and not text.isspace():
+            first.setdefault(holder, at)
+            last[holder] = at
+
     # the best sum of a stretch that ends here, and the best stretch so far
     total = best = 0.0
     begin = start = end = 0
-    scores = []
-    for at, (text, _, kinds, inside) in enumerate(tokens):
-        score = word_score(kinds, inside) if text else TAG_SCORE
-        scores.append(score)
+    for at, ((text, _, _, inside, holder), score) in enumerate(zip(tokens, scores)):
         if total <= 0:
             total, begin = 0.0, at
-        total += score * (len(text.split()) if text else 1)
+        if text and score <= 0 and (inside if marked else first.get(holder, at) < at < last.get(holder, at)):
+            total += TAG_SCORE
+        else:
+            total += score * (len(text.split()) if text else 1)
         if total > best:
             best, start, end = total, begin, at + 1
     blocks, block = [], []
-    for (text, ends, _, _), score in zip(tokens[start:end], scores[start:end]):
+    for (text, ends, *_), score in zip(tokens[start:end], scores[start:end]):
         if text and score > 0:
             block.append(text)
         elif ends:
