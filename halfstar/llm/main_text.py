@@ -29,9 +29,13 @@ from halfstar.llm.common import read_parquet
 FIT_PAGES = 2_000
 
 # Comments, whole elements that hold no text, tags with their attributes, other
-# markup, and text. A bare "<" is text.
+# markup, and text. A bare "<" is text. A drawing ends at its own tag if that is
+# closed, and one left open ends at the next block of the page. Formulas and the
+# text shown in place of an object are text; a formula's source notation is not.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<skip>script|style|template|svg|math|textarea|iframe|object)\b.*?(?:</(?P=skip)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<skip>script|style|template|textarea|iframe)(?=[\s/>]).*?(?:</(?P=skip)\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|.*?(?:</svg\s*>|(?=</?(?:p|div|h[1-6]|ul|ol|table|body|article|main)[\s/>])|\Z))"
+    r"|<(?P<source>annotation(?:-xml)?)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|.*?(?:</(?P=source)\s*>|(?=</math\s*>)|\Z))"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
     re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -39,7 +43,9 @@ HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?tru
 
 # Elements inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+                   "strong sub sup time tt u var wbr object "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 # Elements that have no end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that a page may leave open.
@@ -88,7 +94,7 @@ def read_page(page: str, unwanted: Set[str] = NEVER) -> Iterator[tuple[str | Non
             yield m["text"], False, kinds, inside, holder
             continue
         tag = (m["tag"] or "").lower()
-        yield None, tag not in INLINE if tag else bool(m["skip"]) and m["skip"].lower() != "svg", kinds, inside, holder
+        yield None, tag not in INLINE if tag else bool(m["skip"]), kinds, inside, holder
         if not tag or tag in VOID:
             continue
         if tag == "body" and not m["close"]:
