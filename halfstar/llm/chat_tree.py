@@ -73,7 +73,7 @@ def turn_nodes(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        encode, kind = tokenizer.encode_ordinary, id_type(tokenizer)
+        encode, kind = tokenizer.encode, id_type(tokenizer)
         for b in batches:
             rows = []
             for conv_id, turns in zip(*(c.to_pylist() for c in b.columns)):

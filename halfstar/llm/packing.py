@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from halfstar.llm.common import read_parquet, row_key, text_or_empty
 from halfstar.session import run_folder
@@ -34,13 +37,42 @@ SAMPLE_ROWS = 20_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The fast encoder takes runs of white space up to several times this length.
+LONG_BLANK = 100_000
 
 
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of ranks. Special tokens in a text are text."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class TextEncoder:
+    """A byte-level BPE that gives the ids of a ``tokenizers`` file.
+
+    Most texts go through a faster encoder over the same vocabulary. It knows no added
+    tokens and fails on very long runs of white space, so texts with either go
+    through the file's own encoder.
+    """
+
+    def __init__(self, path: str):
+        """``path`` names the file of ranks; the ``tokenizers`` file lies beside it, with the ending .json."""
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
+        self.whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        added = {token.content: at for at, token in self.whole.get_added_tokens_decoder().items()}
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.added = tuple(added)
+        self.n_vocab = self.fast.n_vocab
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added) or len(text) > LONG_BLANK and any(
+                m.end() - m.start() > LONG_BLANK for m in re.finditer(r"\s+", text)):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+    def decode_bytes(self, ids: list[int]) -> bytes:
+        return self.fast.decode_bytes(ids)
+
+
+@cache
+def load_tokenizer(path: str) -> TextEncoder:
+    """The encoder of a file of ranks, read once per process."""
+    return TextEncoder(path)
 
 
 def projection(seed: int = 5) -> np.ndarray:
@@ -145,7 +177,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, end_id: int
             for text, now in zip(b.column(1).to_pylist(), b.column(2).to_pylist()):
                 if now != part:
                     part, before = now, 0
-                found = tokenizer.encode_ordinary(text)
+                found = tokenizer.encode(text)
                 found.append(end_id)
                 ids.append(array(kind, found).tobytes())
                 starts.append(before)

@@ -84,6 +84,17 @@ def test_packed_pieces_restore_every_document(spark, length):
     assert pack(docs.limit(0), default_tokenizer()).count() == 0
 
 
+def test_added_tokens_and_long_white_space_are_encoded_like_the_vocabulary_file(spark):
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["end <|endoftext|> next", "a" + " " * 1_100_000 + "b", "plain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pack(docs, default_tokenizer(), 1 << 22).collect()}
+    assert all(found[k] == [*reference.encode(t, add_special_tokens=False).ids, 1] for k, t in enumerate(texts))
+    talks = spark.createDataFrame([(1, 0, "assistant", texts[1])], "conv_id long, turn long, role string, text string")
+    assert formatted_conversations(talks).first().loss_chars == len(texts[1])
+
+
 def test_network_gradients():
     net = RecurrentNetwork(3, 4)
     net.w = {k: v.astype(np.float64) for k, v in net.w.items()}
