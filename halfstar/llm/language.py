@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import labelled_sample, read_parquet
+from halfstar.llm.common import read_parquet, text_or_empty
 from halfstar.session import materialize
 
-FIT_ROWS = 4_000
+# Documents that the text model learns each language from.
+FIT_ROWS = 1_000
 BUCKETS = 1 << 16
 # Evidence of one letter sequence counts this much, because neighbours overlap.
 TEMPER = 0.2
@@ -59,14 +60,21 @@ class TextModel:
 
 
 def fit_text_model(documents: DataFrame, most: int = FIT_ROWS) -> TextModel:
-    """Counts letter sequences by language on at most ``most`` documents, the same
-    ones on each run. Counting happens in the tasks; the driver gets one row of
-    ``BUCKETS`` counts per language and task."""
-    known = documents.where("lang is not null").select("doc_id", "lang")
-    names = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(64)
-    languages = sorted(r["lang"] for r in names.collect())
+    """Counts letter sequences of every language on at most about ``most`` documents of
+    it, the same ones on each run; a language with fewer documents gives all. Documents
+    without an id are left out. Counting happens in the tasks; the driver gets one
+    row of at most ``BUCKETS`` counts per language."""
+    known = documents.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    # one document for each remainder of a hash, so no language has to be sorted
+    mixed = F.xxhash64("doc_id", F.lit(17))
+    chosen = (known.join(F.broadcast(sizes), "lang")
+              .groupBy("lang", F.when(F.col("n") > most, F.pmod(mixed, F.lit(most))).otherwise(mixed).alias("slot"))
+              .agg(F.min("doc_id").alias("doc_id")))
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) if languages else F.lit(0)
-    sample = labelled_sample(documents, known.withColumn("place", place).where("place > 0"), "place", most)
+    sample = (documents.select("doc_id", "lang", text_or_empty().alias("text"))
+              .join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).withColumn("label", place))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)

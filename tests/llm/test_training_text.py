@@ -145,3 +145,17 @@ def test_address_and_markup_decide_pages_without_text(spark):
     found = {r.page_id: r.lang for r in identify(table, fit_text_model(docs)).collect()}
     assert all(found[k] == ("aa" if k % 2 else "ww") for k in range(80))
     assert (found[100], found[101]) == ("aa", "ww") and len(found) == 83
+
+
+def test_each_of_many_languages_is_learned_and_found(spark):
+    # made up for the test: 70 invented languages of three letters each, the first far more common than the others
+    rng = random.Random(7)
+    letters = [chr(0x4E00 + k) for k in range(210)]
+    say = lambda k: " ".join("".join(rng.choices(letters[3 * k:3 * k + 3], k=4)) for _ in range(30))
+    of = [0] * 400 + [k for k in range(70) for _ in range(2)]
+    docs = spark.createDataFrame([(at, say(k), f"l{k:02}") for at, k in enumerate(of)], "doc_id long, text string, lang string")
+    model = fit_text_model(docs, 20)
+    assert model.languages == [f"l{k:02}" for k in range(70)]
+    assert all(model.posterior(say(k)).argmax() == k for k in range(70))
+    pages = spark.createDataFrame([(k, None, f"<p>{say(k)}") for k in range(70)], "page_id long, url string, html string")
+    assert {r.page_id: r.lang for r in identify(pages, model).collect()} == {k: f"l{k:02}" for k in range(70)}
