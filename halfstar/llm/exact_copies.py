@@ -5,7 +5,8 @@ the best row seen so far and the number of rows. Runs then meet in binomial
 rounds. In each round the runs whose numbers differ only in their lowest
 ``fan_in`` digits exchange their entries and merge into one, and of entries with
 the same digest only the best row is retained. A text that fills a third of the
-table is one entry per run from the first round on.
+table is one entry per run from the first round on. Up to ``fan_in`` runs need
+a single round, which is then one grouping by digest.
 
 Digests are trusted only together with an independent check: entries merge when
 their SHA-256, their length and a second, unrelated 64-bit hash all agree. This
