@@ -7,10 +7,11 @@ exactly one window, so ``ROLLUP`` over the window's columns gives the counts of
 shorter phrases as sums, and no text is split into n-grams length by length.
 
 Most windows occur once. A phrase that is frequent has only frequent neighbours in
-it, so a window is padded from the first pair of neighbours that is too rare. Pairs are
-counted by hash for this: a collision can keep a rare pair, never lose a frequent one.
-The list of frequent pairs is written first, so that Spark broadcasts it only where its
-size on disk allows, and shuffles it otherwise.
+it, so a window is padded from the first pair of neighbours that is too rare. Frequent
+pairs are marked in a bitmap of fixed size, which every task gets. Two pairs may share
+a bit, which can keep a rare pair but never lose a frequent one: counts are exact for
+any text. A corpus with far more frequent pairs than the bitmap has bits only shuffles
+longer windows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SCALE = 2_000_000
 NO_LANGUAGE = "und"
 # Characters that end a piece of text; blanks and tabs separate words.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
+# The bitmap of frequent pairs has PAIR_ROWS rows of PAIR_ROWS 64-bit numbers: 8 MB.
+PAIR_ROWS = 1024
 # Final ranking reads at most this many times the wanted rows of a language.
 RANK_GROUPS = 128
 
@@ -53,18 +56,38 @@ def pair_key(k: int) -> Column:
     return F.when(F.col(f"w{k + 1}").isNotNull(), F.xxhash64("lang", f"w{k}", f"w{k + 1}"))
 
 
+def pair_bits(docs: DataFrame, min_count: int) -> DataFrame:
+    """(slot, bits): the bitmap of pairs of neighbours that occur often enough."""
+    pairs = (windows(docs, 2).select(pair_key(1).alias("pair")).where("pair IS NOT NULL")
+             .groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count))
+    slot, at, bit = pair_place(F.col("pair"))
+    marked = (pairs.select((slot * PAIR_ROWS + at).alias("id"), bit.alias("bit"))
+              .groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("number")))
+    # every number of the bitmap has its row, so that its place in the array is its number
+    grid = docs.sparkSession.range(PAIR_ROWS * PAIR_ROWS).join(marked, "id", "left")
+    return (grid.groupBy((F.col("id") / PAIR_ROWS).cast("int").alias("slot"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("number", F.lit(0)).alias("number")))).alias("all"))
+            .select("slot", F.col("all.number").alias("bits")))
+
+
+def pair_place(pair: Column) -> tuple[Column, Column, Column]:
+    """Row, number and bit of a pair's hash in the bitmap."""
+    return (F.pmod(pair, F.lit(PAIR_ROWS)).cast("int"), F.pmod(F.shiftright(pair, 20), F.lit(PAIR_ROWS)).cast("int"),
+            F.shiftright(pair, 40).bitwiseAND(F.lit(63)).cast("int"))
+
+
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, n_words, f) of every phrase of up to ``max_words`` words that
     occurs at least ``min_count`` times; ``n_words`` 0 is the language's number of words."""
     columns = [f"w{k + 1}" for k in range(max_words)]
-    frequent = materialize(
-        windows(docs, 2).select(pair_key(1).alias("pair")).where("pair IS NOT NULL")
-        .groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).select("pair"), "pairs")
+    # bounded: the bitmap has the same size for every corpus
+    frequent = F.broadcast(materialize(pair_bits(docs, min_count), "pairs"))
     cut = windows(docs, max_words)
     for k in range(1, max_words):
-        cut = cut.withColumn("_key", pair_key(k)).join(frequent, F.col("_key") == F.col("pair"), "left")
-        cut = cut.select("lang", *columns[:k], *[
-            F.when(F.col("pair").isNotNull(), F.col(c)).alias(c) for c in columns[k:]])
+        slot, at, bit = pair_place(F.col("pair"))
+        cut = cut.withColumn("pair", pair_key(k)).join(frequent, slot == F.col("slot"), "left")
+        marked = F.call_function("shiftright", F.get("bits", at), bit).bitwiseAND(F.lit(1)) == 1
+        cut = cut.select("lang", *columns[:k], *[F.when(marked, F.col(c)).alias(c) for c in columns[k:]])
     longest = cut.groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
     sums = longest.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # the grouping id has one bit set for each column that was summed over
