@@ -15,9 +15,11 @@ any order that is the same for all, and still meets its partners:
    document in the rest are done; in most corpora these are the majority.
 2. The others leave out the blocks that most documents have. This drops documents that
    only share a common passage.
+   It is done once with coarse and once with fine blocks, which fewer documents share.
 3. Documents that still meet are compared shingle by shingle. A list of documents with
    a common block isn't turned into all its pairs: each document is first compared with
-   one leader, and what is then still apart from the rest of a list is compared in full.
+   one leader, and only what is then still apart from the rest of a list is compared with
+   it. Short sketches decide first, so few pairs need their shingles.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.common import read_parquet, row_key, text_or_empty
@@ -41,8 +43,12 @@ MIN_PERCENT = 80
 BAND_GROWTH = 1.5
 # Sketches of a document that has too many empty blocks are tried again with other bits.
 TRIES = 8
-# Lists are compared in full once that takes at most so many pairs for each of their rows.
+# Lists are compared in full once that takes at most so many pairs for each of their
+# rows, or once fewer than this share of the comparisons with a leader finds a link.
 PAIRS_PER_ROW = 8
+LEADER_SHARE = 0.1
+# 64-bit numbers in the short sketch of a set.
+SHORT_SKETCH = [f"bits{k}" for k in range(8)]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,13 +94,14 @@ def size_bands(n: int, min_percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def blocks(tokens: np.ndarray, min_percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def blocks(tokens: np.ndarray, min_percent: int, fine: bool = False) -> Iterator[tuple[int, int, np.ndarray]]:
     """(group, spare, keys) for each sketch of a document: the keys of its blocks that
-    are not empty, and how many of them it may still pass over."""
+    are not empty, and how many of them it may still pass over. Fine sketches have about
+    one shingle in a block, others about three."""
     for band, budget in size_bands(len(tokens), min_percent):
         if not budget:
             continue  # only equal sets link
-        spare = 1 + budget // 3
+        spare = 5 * budget if fine else 1 + budget // 3
         n_blocks = np.uint64(budget + 1 + spare)
         for attempt in range(TRIES):
             group = band * (TRIES + 1) + attempt
@@ -152,13 +159,13 @@ def meeting_sets(docs: DataFrame, min_percent: int) -> DataFrame:
     return (posted.repartition("key").sortWithinPartitions("key", "mark").mapInArrow(meet, "mark long").distinct())
 
 
-def block_lists(sets: DataFrame, min_percent: int) -> DataFrame:
-    """(key, node) after every set has passed over its most common blocks; each key has several sets."""
+def block_lists(sets: DataFrame, min_percent: int, fine: bool) -> DataFrame:
+    """(node, keys): the blocks that a set has in common with others, without its most common ones."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ends, hashes = b.column(1).offsets.to_numpy(), b.column(1).values.to_numpy().view(np.uint64)
             rows = [(node, group, spare, keys) for node, start, end in zip(b.column(0).to_pylist(), ends, ends[1:])
-                    for group, spare, keys in blocks(hashes[start:end], min_percent)]
+                    for group, spare, keys in blocks(hashes[start:end], min_percent, fine)]
             if rows:
                 node, group, spare, keys = zip(*rows)
                 sizes = [len(k) for k in keys]
@@ -172,8 +179,13 @@ def block_lists(sets: DataFrame, min_percent: int) -> DataFrame:
     worst_first = Window.partitionBy("node", "group").orderBy(F.desc("n"), "key")
     rare = (posted.join(shared(posted), "key").withColumn("rank", F.row_number().over(worst_first))
             .where("rank > spare").select("key", "node"))
-    rare = materialize(rare, "lists")
-    return rare.join(shared(rare).select("key"), "key")
+    rare = materialize(rare, "rare-blocks")
+    return materialize(by_node(rare.join(shared(rare).select("key"), "key")), "lists")
+
+
+def by_node(members: DataFrame) -> DataFrame:
+    """Lists the other way round: a set has at most a few keys for each of its shingles."""
+    return members.groupBy("node").agg(F.collect_list("key").alias("keys"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -186,33 +198,47 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= (F.col("n") - F.col("common")) * min_percent).select("a", "b"))
 
 
-def set_links(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """(node, root) of the linked sets: those that can be reached from each other."""
+def may_link(min_percent: int) -> Column:
+    """Whether the sizes and short sketches of two sets allow a link: ``x`` and ``y`` hold them."""
+    size_x, size_y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SHORT_SKETCH)
+    return ((F.least(size_x, size_y) * 100 >= F.greatest(size_x, size_y) * min_percent)
+            & (differ * (100 + min_percent) <= (size_x + size_y) * (100 - min_percent)))
+
+
+def set_links(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame | None:
+    """(node, root) of the linked sets, ``root`` being the same for all that can be
+    reached from each other; None if no list has two sets."""
     links = roots = None
-    attempt = 0
+    round_no, in_full = 0, False
+    sketch = F.struct("n_shingles", *SHORT_SKETCH)
     while True:
-        members = lists.withColumn("root", F.col("node")) if roots is None else (
-            lists.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")))
-        members = materialize(members, "members")
+        known = lists.withColumn("root", F.col("node")) if roots is None else (
+            lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        members = known.select("node", "root", F.explode("keys").alias("key"))
         parts = members.groupBy("key", "root").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        apart = parts.groupBy("key").agg(F.sum("n").alias("n"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
+        apart = materialize(parts.groupBy("key").agg(
+            F.sum("n").alias("n"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"),
+            F.max(F.struct("n", "root"))["root"].alias("largest")).where("pairs > 0"), "apart")
         rows, n_pairs = apart.agg(F.sum("n"), F.sum("pairs")).first()
         if not rows:
             return roots
-        open_lists = members.join(apart.select("key"), "key")
-        in_full = n_pairs <= PAIRS_PER_ROW * rows or attempt < 0
+        still_open = members.join(apart.select("key", "largest"), "key")
+        in_full = in_full or n_pairs <= PAIRS_PER_ROW * rows
         if in_full:
             # every pair that is apart has a set outside the list's largest group
-            largest = parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("most")).select("key", F.col("most.root").alias("most"))
-            fewer = open_lists.join(largest, "key").where("root <> most").select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = open_lists.join(fewer, "key").where("root <> other").select(
-                F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+            mine = still_open.join(sets.select("node", sketch.alias("x")), "node")
+            fewer = (mine.where("root <> largest")
+                     .select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("x").alias("y")))
+            pairs = (mine.join(fewer, (mine["key"] == fewer["key"]) & (F.col("root") != F.col("other")) & may_link(min_percent))
+                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         else:
             # the same leader in as many lists as possible, another one in each round
-            leaders = open_lists.groupBy("key").agg(F.min(F.struct(
-                F.xxhash64("node", F.lit(attempt)).alias("draw"), "node", "root")).alias("leader"))
-            pairs = (open_lists.join(leaders, "key").where("root <> leader.root").groupBy(F.col("node").alias("a"))
+            leaders = still_open.groupBy("key").agg(F.min(F.struct(
+                F.xxhash64("node", F.lit(round_no)).alias("draw"), "node", "root")).alias("leader"))
+            pairs = (still_open.join(leaders, "key").where("root <> leader.root").groupBy(F.col("node").alias("a"))
                      .agg(F.min("leader").alias("leader")).select("a", F.col("leader.node").alias("b")))
+        pairs = materialize(pairs, "pairs")
         found = materialize(verified(pairs, sets, min_percent), "links")
         links = found if links is None else links.unionByName(found)
         n_found = found.count()
@@ -220,8 +246,9 @@ def set_links(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
             roots = materialize(components(links), "roots")
         if in_full:
             return roots
-        # leaders that find nothing leave only the full comparison
-        attempt = attempt + 1 if n_found else -1
+        lists = materialize(by_node(still_open), "lists")
+        in_full = n_found < LEADER_SHARE * pairs.count()
+        round_no += 1
 
 
 def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -242,7 +269,9 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFr
     meeting = materialize(distinct.withColumn("mark", mark).join(meeting_sets(docs, min_percent), "mark")
                           .select("node", F.col("low.row_key").alias("row_key"), F.col("low.doc_id").alias("id")), "meeting")
     sets = materialize(with_tokens(docs, meeting), "tokens")
-    roots = set_links(block_lists(sets, min_percent), sets, min_percent)
+    candidates = block_lists(sets, min_percent, fine=False).select("node")
+    lists = block_lists(sets.join(candidates, "node"), min_percent, fine=True)
+    roots = set_links(lists, sets, min_percent)
     classes = distinct.select("digest", "node", "low")
     if roots is not None:
         linked = classes.join(roots, "node").groupBy("root").agg(F.min("low").alias("best"))
@@ -254,20 +283,25 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFr
 
 
 def with_tokens(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(node, n_shingles, hashes) of the chosen documents, one for each node."""
+    """(node, n_shingles, hashes, bits0, ...) of the chosen documents, one for each node.
+    The numbers ``bits`` are a short sketch: every shingle flips one of its bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:
             sets = [shingles(t, hashes) for t in b.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            flipped = [np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1 for s in sets]
+            short = np.packbits(np.array(flipped, np.uint8).reshape(-1, width), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(np.diff(offsets).astype(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["node", "n_shingles", "hashes"])
+                [b.column(0), pa.array(np.diff(offsets).astype(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                 *(pa.array(np.ascontiguousarray(short[:, k])) for k in range(len(SHORT_SKETCH)))],
+                ["node", "n_shingles", "hashes", *SHORT_SKETCH])
+    width = 64 * len(SHORT_SKETCH)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), row_key().alias("row_key"), text_or_empty().alias("text"))
     found = texts.join(chosen.withColumnRenamed("id", "chosen_id"), "row_key").where(F.col("id").eqNullSafe(F.col("chosen_id")))
     return (found.dropDuplicates(["row_key", "node"]).select("node", "text")
-            .mapInArrow(run, "node long, n_shingles long, hashes array<long>"))
+            .mapInArrow(run, "node long, n_shingles long, hashes array<long>, " + ", ".join(f"{c} long" for c in SHORT_SKETCH)))
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
