@@ -28,18 +28,22 @@ from halfstar.llm.common import read_parquet
 
 FIT_PAGES = 2_000
 
+# The inside of a tag after its name. Only a quote after "=" can hide a ">".
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 # Comments, whole elements that hold no text, tags with their attributes, other
 # markup, and text. A bare "<" is text. A drawing ends at its own tag if that is
 # closed, and one left open ends at the next block of the page. Formulas and the
 # text shown in place of an object are text; a formula's source notation is not.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<skip>script|style|template|textarea|iframe)(?=[\s/>]).*?(?:</(?P=skip)\s*>|\Z)"
-    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|.*?(?:</svg\s*>|(?=</?(?:p|div|h[1-6]|ul|ol|table|body|article|main)[\s/>])|\Z))"
-    r"|<(?P<source>annotation(?:-xml)?)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|.*?(?:</(?P=source)\s*>|(?=</math\s*>)|\Z))"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</svg\s*>|(?=</?(?:p|div|h[1-6]|ul|ol|table|body|article|main)[\s/>])|\Z))"
+    rf"|<(?P<source>annotation(?:-xml)?)(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</(?P=source)\s*>|(?=</math\s*>)|\Z))"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>{ATTRIBUTES})>|<[!?][^>]*>|(?P<text>[^<]+|<)",
     re.I | re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]*)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+# A name with one of these parts tells what a box has or is like, not what it is.
+MODIFIERS = frozenset("has with no not without is are show shows hide hides enabled disabled on off open closed".split())
 
 # Elements inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -55,6 +59,8 @@ GENERAL = frozenset("div section ul ol dl table figure center fieldset details".
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = (GENERAL - LOOSE) | ARTICLE
 
+PARTS_OF_PAGE = frozenset("head header nav footer aside dialog menu".split())
+
 # Elements and class names that hold no main text, whatever the labelled pages show.
 NEVER = frozenset(
     "head title nav footer aside form button select dialog menu noscript "
@@ -62,24 +68,81 @@ NEVER = frozenset(
     ".cookies .disqus .footer .login .menu .modal .nav .navbar .navigation .newsletter .notice .popup .promo .promoted "
     ".related .replies .search .share .sharing .sidebar .social .sponsor .sponsored .subscribe .toolbar .widget".split())
 
+# Names of boxes whose articles are not the page's own.
+ANSWERS = frozenset(".comment .comments .replies .disqus .related".split())
+
 NEVER_WORDS = 1_000
 OUTSIDE = "~outside"
 TAG_SCORE = -0.01
 
 
+def name_kinds(name: str) -> list[str]:
+    """A class name, and the first and last part of one like ``site-footer`` or ``comment_list``."""
+    parts = [p for p in re.split(r"[^a-z0-9]+", name) if p]
+    if len(parts) > 1 and MODIFIERS.isdisjoint(parts):
+        return [name, parts[0], parts[-1]]
+    return [name]
+
+
 def element_kinds(tag: str, more: str, in_article: bool) -> list[str]:
-    """What is known about an element: its tag and the parts of its names."""
+    """What is known about an element: its tag and its names."""
     kinds = [tag]
     if tag == "header" and not in_article:
         kinds.append(".banner")
-    if more:
-        for found in NAMES.findall(more):
-            kinds += ["." + part for name in found if name for part in re.split(r"[^a-z]+", name.lower()) if part]
-        if HIDDEN.search(more):
+    if not more or more.isspace():
+        return kinds
+    for attribute, *values in ATTRIBUTE.findall(more):
+        attribute, value = attribute.lower(), "".join(values).lower()
+        if attribute in ("class", "id", "role"):
+            # the article's own box is told by its whole names only
+            kinds += ["." + kind for name in value.split() for kind in ([name] if tag in ARTICLE else name_kinds(name))]
+        if attribute == "hidden" or (attribute == "aria-hidden" and value == "true") or (
+                attribute == "style" and NOT_SHOWN.search(value)):
             kinds.append("dialog")
     return kinds
 
 
+def article_boxes(page: str) -> set[int]:
+    """Where the elements begin that hold the page's article: those around the longest
+    ``<article>`` or ``<main>``, or else around the title ``<h1>``. A comment marked as an
+    article doesn't count, nor does a title in a menu, a header or the like. A form with
+    menus or footers in it is around the whole page."""
+    stack: list[tuple[str, int, bool]] = []
+    longest, around = 0, set()
+    words, outer = 0, None  # of the outermost article that is open: its words and what is around it
+    title: set[int] = set()
+    whole_page: set[int] = set()
+    for m in TOKEN.finditer(page):
+        if m["text"] is not None:
+            words += len(m["text"].split()) if outer is not None else 0
+            if words > longest:
+                longest, around = words, outer
+            continue
+        tag = (m["tag"] or "").lower()
+        answers = bool(stack) and stack[-1][2]
+        if tag == "body":
+            stack.clear()
+        elif not tag or tag in VOID or tag in LOOSE:
+            continue
+        elif m["close"]:
+            for at in range(len(stack) - 1, -1, -1):
+                if stack[at][0] == tag:
+                    del stack[at:]
+                    break
+            if outer is not None and not any(t in ARTICLE for t, *_ in stack):
+                words, outer = 0, None
+        elif not m["more"].endswith("/"):
+            answers = answers or not ANSWERS.isdisjoint(element_kinds(tag, m["more"], False))
+            if tag in ARTICLE and outer is None and not answers:
+                outer = {start for _, start, _ in stack}
+            if tag == "h1" and not title and not any(t in PARTS_OF_PAGE for t, *_ in stack):
+                title = {start for _, start, _ in stack}
+            if tag in PARTS_OF_PAGE:
+                whole_page.update(start for t, start, _ in stack if t == "form")
+            stack.append((tag, m.start(), answers))
+    return (around if longest else title) | whole_page
+
+
 def read_page(page: str, unwanted: Set[str] = NEVER) -> Iterator[tuple[str | None, bool, tuple[str, ...], bool, int]]:
     """(text or None for a tag, whether a block ends, kinds of the open elements,
     whether inside an article, holder) for each token in page order. The holder is
@@ -89,6 +152,7 @@ def read_page(page: str, unwanted: Set[str] = NEVER) -> Iterator[tuple[str | Non
     outermost = ((), False, 0)
     kinds, inside, holder = outermost
     n_holders = 0
+    around_article = article_boxes(page)
     for m in TOKEN.finditer(page):
         if m["text"] is not None:
             yield m["text"], False, kinds, inside, holder
@@ -108,13 +172,14 @@ def read_page(page: str, unwanted: Set[str] = NEVER) -> Iterator[tuple[str | Non
             if stack and stack[-1][0] == "p" and tag not in INLINE:
                 stack.pop()  # a block ends an open paragraph
                 kinds, inside, holder = stack[-1][1:] if stack else outermost
-            found = element_kinds(tag, m["more"], inside)
+            # whatever its name says, a box that holds the article isn't unwanted
+            found = [tag if tag != "form" else "div"] if m.start() in around_article else element_kinds(tag, m["more"], inside)
             if tag not in LOOSE or len(found) > 1:
                 kinds += tuple(k for k in found if k not in GENERAL)
                 if tag in CONTAINERS and unwanted.isdisjoint(kinds):
                     n_holders += 1
                     holder = n_holders
-                stack.append((tag, kinds, inside or tag in ARTICLE, holder))
+                stack.append((tag, kinds, inside or (tag in ARTICLE and ANSWERS.isdisjoint(kinds)), holder))
         kinds, inside, holder = stack[-1][1:] if stack else outermost
 
 
@@ -133,8 +198,10 @@ def count_words(page: str) -> Counter:
 def learn_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[str, float]:
     """Score of a word by the kind of element around it, from at most ``most``
     pages that mark their article; the same pages on each run."""
-    marked = (pages.select("page_id", "html").where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    # only ids are sorted and meet in one task; the chosen pages are read where they lie
+    chosen = (pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("page_id").distinct()
               .orderBy(F.xxhash64("page_id", F.lit(3)), "page_id").limit(most))
+    marked = pages.select("page_id", "html").where("html IS NOT NULL").join(F.broadcast(chosen), "page_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
