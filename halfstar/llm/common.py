@@ -34,6 +34,18 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.xxhash64(F.col(id_column), text_or_empty(text_column))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(row, row_key, id): each row whole under one name, so that no column of the
+    caller's can clash with one of ours, and what identifies it. ``row.*`` gives it back."""
+    return docs.select(F.struct("*").alias("row"), row_key().alias("row_key"), row_id())
+
+
+def row_id() -> Column:
+    """``doc_id`` as a number that also joins where it is null. Joined on next to
+    ``row_key``, so that equal hashes of different documents do no harm."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` rows (doc_id, text, label), the same ones on each run.
 

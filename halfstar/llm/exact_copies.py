@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import BLANKS, read_parquet, row_key, text_or_empty
+from halfstar.llm.common import BLANKS, keyed, read_parquet, row_id, row_key, text_or_empty
 from halfstar.session import materialize
 
 VERIFIED = ["digest", "check", "n_squeezed"]
@@ -76,17 +76,15 @@ def copy_groups(docs: DataFrame, fan_in: int = 32) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that are copies of a kept row."""
     groups = materialize(copy_groups(docs), "copies")
-    dropped = groups.where(~F.col("kept")).select("row_key", F.col("kept").alias("_dropped"))
-    kept = groups.where("kept").select("row_key")
+    key = ["row_key", "id"]
+    dropped, kept = (groups.where(F.col("kept") == k).select("row_key", row_id()) for k in (False, True))
     # the same id and text more than once: one of the equal rows has to stay
-    repeated = dropped.join(kept, "row_key", "left_semi").select("row_key").distinct()
-    keyed = docs.withColumn("_row_key", row_key())
-    rest = keyed.join(dropped.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_anti")
+    repeated = dropped.join(kept, key, "left_semi").distinct()
+    rows = keyed(docs)
+    rest = rows.join(dropped, key, "left_anti")
     if not repeated.isEmpty():
-        again = (keyed.join(repeated.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_semi")
-                 .dropDuplicates(["_row_key"]))
-        rest = rest.unionByName(again)
-    return rest.select(*docs.columns)
+        rest = rest.unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key))
+    return rest.select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

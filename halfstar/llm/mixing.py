@@ -10,8 +10,8 @@ that is still fractional goes on to the next meeting.
 Documents are dealt to many small groups by a hash, whatever their source, so a
 source with a third of all rows is spread like any other. The one residual
 document of each group moves up a reduction tree, where groups merge until one
-document per source is left. The mix takes that one in part, so that each source meets
-its target to the word.
+document per source is left. The plan takes that one in part, so that each source meets
+its target to the word; the mixed rows themselves hold whole documents only.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import read_parquet, row_key, running_totals, text_or_empty, word_count
+from halfstar.llm.common import keyed, read_parquet, row_id, row_key, running_totals, text_or_empty, word_count
 from halfstar.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -146,23 +146,18 @@ def mix_plan(docs: DataFrame, **targets) -> DataFrame:
 
 
 def mix(docs: DataFrame, **targets) -> DataFrame:
-    """The mixed rows: each document as often as the plan takes it. The part of
-    a document that completes a source's target is its first words."""
-    plan = (mix_plan(docs, **targets).where("taken > 0").groupBy("row_key")
-            .agg(F.avg("taken").cast("long").alias("_taken"), F.first("size").alias("_size"))
-            .withColumnRenamed("row_key", "_row_key"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    rows = (docs.withColumn("_row_key", row_key()).join(plan, "_row_key").withColumn("_copy", F.explode(copies))
-            .withColumn("_words", F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))))
-    # pieces of one word and the white space behind it
-    pieces = F.split("text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
-    leading = F.col("text").rlike("^[\\x20\\x09-\\x0D]").cast("int")
-    begun = F.array_join(F.slice(pieces, F.lit(1), (F.col("_words") + leading).cast("int")), "")
-    cut = F.col("_words") < F.col("_size")
-    rows = rows.withColumn("text", F.when(cut, begun).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    """The mixed rows: each document, whole, as often as the plan takes it. Of a document
+    that the plan takes in part, one more copy is taken or not by a draw with that chance,
+    so that a source differs from its target by less than one document."""
+    copies = F.col("taken") / F.col("size")
+    draw = F.pmod(F.xxhash64("row_key", F.lit(SEED + 2)), F.lit(1 << 30)) / float(1 << 30)
+    # rows that repeat both id and text share one number of copies
+    plan = (mix_plan(docs, **targets).where("taken > 0").select("row_key", row_id(), copies.alias("copies"))
+            .groupBy("row_key", "id").agg(F.avg("copies").alias("copies"))
+            .select("row_key", "id", (F.floor("copies") + (draw < F.col("copies") % 1).cast("int")).cast("int").alias("n"))
+            .where("n > 0"))
+    return (keyed(docs).join(plan, ["row_key", "id"])
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("n")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

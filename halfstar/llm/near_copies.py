@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import read_parquet, row_key, text_or_empty
+from halfstar.llm.common import keyed, read_parquet, row_id, row_key, text_or_empty
 from halfstar.session import materialize
 
 SEED = 42
@@ -228,8 +228,8 @@ def near_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies. Rows that repeat both id and
     text all stay or all go; remove exact copies first."""
-    dropped = materialize(near_groups(docs), "near").where("not kept").select(F.col("row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", row_key()).join(dropped, "_row_key", "left_anti").select(*docs.columns)
+    dropped = materialize(near_groups(docs), "near").where("not kept").select("row_key", row_id())
+    return keyed(docs).join(dropped, ["row_key", "id"], "left_anti").select("row.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

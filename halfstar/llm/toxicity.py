@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,20 +142,25 @@ class ToxicityModel:
             out[at:at + SLICE_WINDOWS] = self.network.logits(table[part], mask)
         return out
 
-    def features(self, texts: list[list[bytes]]) -> np.ndarray:
-        """``pooled`` of each text, slice by slice."""
-        out, block, size = [], [], 0
-        for k, t in enumerate(texts):
+    def features(self, texts: Iterable[list[bytes]]) -> np.ndarray:
+        """``pooled`` of each text. Only the words of one slice are held at a time."""
+        out, block, size = [np.zeros((0, 4))], [], 0
+
+        def close() -> None:
+            table, numbers, owner = window_inputs(block, self.evidence)
+            out.append(pooled(self._logits(table, numbers), owner, len(block)))
+        for t in texts:
             block.append(t)
             size += len(t)
-            if size >= SLICE_WORDS or k == len(texts) - 1:
-                table, numbers, owner = window_inputs(block, self.evidence)
-                out.append(pooled(self._logits(table, numbers), owner, len(block)))
+            if size >= SLICE_WORDS:
+                close()
                 block, size = [], 0
-        return np.concatenate(out) if out else np.zeros((0, 4))
+        if block:
+            close()
+        return np.concatenate(out)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        found = self.features([words_of(t) for t in texts])
+        found = self.features(words_of(t) for t in texts)
         return 1 / (1 + np.exp(-np.clip(found @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
@@ -246,7 +251,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < threshold).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return score_toxicity(rows, fit_toxicity(docs, labels)).where(F.col("toxicity") < threshold).select("row.*")
 
 
 def held_out() -> Column:

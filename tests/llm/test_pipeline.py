@@ -23,10 +23,12 @@ def folders(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_each_stage_works_on_what_the_one_before_kept(spark, folders, name):
     docs = spark.read.parquet(f"{folders[name]}/documents.parquet")
-    columns, n_before = docs.columns, docs.count()
+    source, columns, n_before = docs, docs.columns, docs.count()
     for title, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folders[name]), "stage")
         assert docs.columns == columns, title
+        # stages choose rows and change nothing in them
+        assert docs.subtract(source).count() == 0, title
         n = docs.count()
         # mixing may repeat documents, the other stages only remove some
         assert n <= n_before * (2 if title == "mixing" else 1), title
