@@ -22,8 +22,8 @@ def join_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # The line parsers carry the two keys of a line through; here these are its archive and member.
     keyed = lines.select(F.col("archive").alias("file_name"), F.col("member").alias("line_no"), "line")
-    ratings = parse_rating_line_columns(keyed.where(F.col("line_no").endswith(RATINGS_MEMBER)))
-    catalogue = parse_film_line_columns(keyed.where(F.col("line_no").endswith(FILMS_MEMBER)))
+    ratings = parse_rating_line_columns(keyed.where(F.col("line_no") == RATINGS_MEMBER))
+    catalogue = parse_film_line_columns(keyed.where(F.col("line_no") == FILMS_MEMBER))
     joined = (ratings.where("accepted").select(F.col("file_name").alias("archive"), "user_id", "film_id", "rating", "ts")
               .join(catalogue.where("accepted").select(F.col("file_name").alias("archive"), "film_id", "title", "genres"),
                     ["archive", "film_id"], "left")
@@ -39,13 +39,15 @@ def load_text_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     and catalogue from those, and write their join.
 
     The fresh folder holds ``text``, ``quarantine``, ``interactions`` and
-    ``unreadable`` (archives that cannot be opened).
+    ``unreadable`` (archives that cannot be opened). A line with bytes that are no text
+    is quarantined with those bytes escaped, and stays out of the text files.
     """
     folder = out_dir or run_folder(spark, "text-exports")
     lines = archived_lines(spark, data_dir, [RATINGS_MEMBER, FILMS_MEMBER])
-    write_text_files(lines.where(F.col("member").isNotNull()), f"{folder}/text")
+    write_text_files(lines.where("is_text"), f"{folder}/text")
+    no_text = lines.where("member IS NOT NULL AND NOT is_text").select("archive", "member", "line")
     lines.where(F.col("member").isNull()).select("archive").write.parquet(f"{folder}/unreadable")
     joined, rejected = join_exports(read_text_files(spark, f"{folder}/text"))
-    rejected.write.parquet(f"{folder}/quarantine")
+    rejected.unionByName(no_text).write.parquet(f"{folder}/quarantine")
     joined.write.parquet(f"{folder}/interactions")
     return spark.read.parquet(f"{folder}/interactions")

@@ -239,12 +239,14 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the rated films are among any user's ten recommendations."""
-    rated = train_ratings(spark, data_dir).agg(F.count_distinct("film_id").alias("n_films"))
+    """How many of the rated films are among any user's ten recommendations; one row.
+    Without any valid rating there is no film, no recommendation and no share."""
+    schema = "n_films long, n_recommended long, share double"
+    n_films = train_ratings(spark, data_dir).agg(F.count_distinct("film_id")).first()[0]
+    if not n_films:
+        return spark.createDataFrame([(0, 0, None)], schema)
     shown = top_n_recommendations(spark, data_dir).agg(F.count_distinct("film_id").alias("n_recommended"))
-    # both sides are one row
-    return rated.join(shown).select("n_films", "n_recommended", F.when(
-        F.col("n_films") > 0, F.col("n_recommended") / F.col("n_films")).alias("share"))
+    return shown.select(F.lit(n_films).cast("long").alias("n_films"), "n_recommended", (F.col("n_recommended") / n_films).alias("share"))
 
 
 TOP_N_RECOMMENDATIONS_SQL = ("WITH " + MODEL_CTES + """,
@@ -258,5 +260,5 @@ s AS (SELECT p.user_id, p.film_id, mu.mu + ie.b23 + coalesce(pa.a43, 0) + us.p1
       FROM pairs p JOIN item_eff ie ON ie.film_id = p.film_id JOIN users us ON us.user_id = p.user_id
       LEFT JOIN pa ON pa.user_id = p.user_id AND pa.film_id = p.film_id, mu),
 c AS (SELECT user_id, film_id, CASE WHEN u > 5 THEN 5.0 WHEN u < 0.5 THEN 0.5 ELSE u END AS prediction FROM s),
-r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, film_id) AS rank FROM c)
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, film_id) AS rank FROM c)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, prediction FROM r WHERE rank <= 10""")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.sources.tables import table_path
 
 BATCH_LINES = 50_000
-ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
+ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string, is_text boolean"
+COLUMNS = ["archive", "member", "line_no", "line", "is_text"]
+
+
+def decode_line(raw: bytes, encoding: str) -> tuple[str, bool]:
+    """The line without its line feed, and whether all its bytes are text. Bytes that
+    are not become escapes such as ``\\xe9``, so the line can still be looked at."""
+    raw = raw.removesuffix(b"\n")
+    try:
+        return raw.decode(encoding), True
+    except UnicodeDecodeError:
+        return raw.decode(encoding, "backslashreplace"), False
 
 
 def _member_lines(members: list[str], encoding: str):
@@ -28,29 +40,32 @@ def _member_lines(members: list[str], encoding: str):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 if not zipfile.is_zipfile(io.BytesIO(content)):
-                    yield pd.DataFrame([(path, None, 0, None)], columns=["archive", "member", "line_no", "line"])
+                    yield pd.DataFrame([(path, None, 0, None, False)], columns=COLUMNS)
                     continue
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    names = [n for n in archive.namelist()
-                             if any(n == member or n.endswith("/" + member) for member in members)]
-                    for name in names:
+                    for name in archive.namelist():
+                        if not any(fnmatchcase(name, member) for member in members):
+                            continue
                         rows = []
                         with archive.open(name) as fh:
-                            for no, raw in enumerate(io.TextIOWrapper(fh, encoding=encoding, newline="\n"), 1):
-                                rows.append((path, name, no, raw[:-1] if raw.endswith("\n") else raw))
+                            for no, raw in enumerate(fh, 1):
+                                rows.append((path, name, no, *decode_line(raw, encoding)))
                                 if len(rows) >= BATCH_LINES:
-                                    yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+                                    yield pd.DataFrame(rows, columns=COLUMNS)
                                     rows = []
                         if rows:
-                            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+                            yield pd.DataFrame(rows, columns=COLUMNS)
     return lines
 
 
 def archive_lines(archives: DataFrame, member: str | list[str], encoding: str = "utf-8") -> DataFrame:
-    """Lines of ``member`` (a name or a path suffix, or several) in each archive of a
-    binary-file frame (path, content). Line numbers start at 1; the line
-    break is removed, a carriage return before it is kept. An archive that cannot
-    be read, for example one that is cut off, gives one row without member and line."""
+    """Lines of ``member`` in each archive of a binary-file frame (path, content).
+
+    ``member`` is one or several whole names; ``*`` stands for any characters, so
+    ``*/ratings.dat`` finds the file in any folder. Line numbers start at 1; the line
+    break is removed, a carriage return before it is kept. A line with bytes that are no text
+    has ``is_text`` false. An archive that cannot be read, for example one that is cut
+    off, gives one row without member and line."""
     members = [member] if isinstance(member, str) else member
     return archives.select("path", "content").mapInPandas(_member_lines(members, encoding), ARCHIVE_LINES_SCHEMA)
 

@@ -11,9 +11,11 @@ def test_read_member_lines(spark, tmp_path):
         # made-up export content
         zf.writestr("ml/ratings.dat", "1::2::3::4\n5::6::4.5::7\r\n\n")
         zf.writestr("ml/movies.dat", "1::x::A\n")
-    rows = read_archive_lines(spark, str(tmp_path), "ratings.dat").orderBy("line_no").collect()
+    rows = read_archive_lines(spark, str(tmp_path), "*/ratings.dat").orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in rows] == [(1, "1::2::3::4"), (2, "5::6::4.5::7\r"), (3, "")]
     assert all(r.member == "ml/ratings.dat" for r in rows)
+    # a name without a star is the whole name
+    assert read_archive_lines(spark, str(tmp_path), "ratings.dat").count() == 0
 
 
 def test_archives_table_lines_match_plain_reading(spark, data_root):

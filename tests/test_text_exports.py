@@ -15,11 +15,13 @@ def _write(spark, folder, archives):
                           "archive string, content binary").write.parquet(f"{folder}/archives.parquet")
 
 
-def _zipped(ratings, movies):
+def _zipped(ratings, movies, **more):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as z:
         z.writestr("export/ratings.dat", ratings)
         z.writestr("export/movies.dat", movies)
+        for name, text in more.items():
+            z.writestr(name, text)
     return buffer.getvalue()
 
 
@@ -45,6 +47,16 @@ def test_lines_survive_the_text_files(spark, tmp_path):
     assert [r.archive for r in spark.read.parquet(f"{out}/unreadable").collect()] == ["cut.zip"]
 
 
+def test_only_the_named_members_count_and_a_bad_byte_costs_one_line(spark, tmp_path):
+    # Made-up export: one title in another encoding, and an older copy of the export further down.
+    content = _zipped("1::7::4::9\n1::8::4::9\n", b"7::Caf\xe9::A\n8::Fine::B\n", **{"old/export/ratings.dat": "5::5::5::5\n"})
+    _write(spark, tmp_path, [("x", content)])
+    out = str(tmp_path / "out")
+    rows = sorted(tuple(r) for r in load_text_exports(spark, str(tmp_path), out).collect())
+    assert rows == [("x", 1, 7, 4.0, 9, None, None), ("x", 1, 8, 4.0, 9, "Fine", "B")]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [("x", "export/movies.dat", "7::Caf\\xe9::A")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_archived_line_is_joined_or_quarantined(spark, data_root, tmp_path, folder):
     d = f"{data_root}/{folder}"
