@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.quality import valid_ratings
 from halfstar.sources.lines import parse_rating_lines
-from halfstar.sources.tables import read_films, read_rating_lines, read_ratings
+from halfstar.sources.tables import read_films, read_rating_lines, read_table
 
 
-def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataFrame:
     """All valid ratings (user_id, film_id, rating, ts); repeats count."""
-    return valid_ratings(read_ratings(spark, data_dir))
+    return valid_ratings(read_table(spark, data_dir, table))
 
 
 def films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from halfstar.operators.factors import predict_with_factors
 from halfstar.operators.model import AdditiveModel
 from halfstar.operators.quality import quarantined_ratings
 from halfstar.plans.common import (SPLIT_MODEL_CTES, THREE_WAY_CTES, VALID_CTE, films, model_rmse_sql,
-                                   score_ctes, split_ctes, train_ratings)
+                                   score_ctes, split_ctes, train_ratings, union_all)
 from halfstar.plans.scoring import model_rmse_table
 from halfstar.session import input_fingerprint, reusable_table, run_folder
 from halfstar.sources.tables import read_ratings, table_path
@@ -34,10 +34,10 @@ def repair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.repair_holdout(splits.stratified_split(valid, 1, 0.1)).select(*RATING_COLUMNS, "side")
 
 
-def write_three_way_split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_three_way_split_frame(spark: SparkSession, data_dir: str, ratings: str = "ratings") -> DataFrame:
     """Valid ratings labelled train, test or validation, with title and
     genres (lazy; the first holdout is written on the way)."""
-    valid = train_ratings(spark, data_dir).select(*RATING_COLUMNS)
+    valid = train_ratings(spark, data_dir, ratings).select(*RATING_COLUMNS)
     return (splits.three_way_split(valid)
             .join(films(spark, data_dir).select("film_id", "title", "genres"), "film_id", "left")
             .select(*RATING_COLUMNS, "title", "genres", "split"))
@@ -56,17 +56,17 @@ def write_three_way_split(spark: SparkSession, data_dir: str, folder: str) -> Da
 SPLIT_VERSION = "seed1-0.1-repaired/seed99-0.2/md5-order-v1"
 
 
-def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid rating labelled 'train', 'test' or 'validation'.
+def three_way_split(spark: SparkSession, data_dir: str, ratings: str = "ratings") -> DataFrame:
+    """Every valid rating of the table ``ratings`` labelled 'train', 'test' or 'validation'.
 
     The labelled table is written once per input: later fits, tuning jobs
     and reports over the same ratings and films files read the written
     table instead of splitting again.
     """
-    key = input_fingerprint(spark, [table_path(data_dir, "ratings"), table_path(data_dir, "films")])
+    key = input_fingerprint(spark, [table_path(data_dir, ratings), table_path(data_dir, "films")])
     key = hashlib.sha256(f"{key}|{SPLIT_VERSION}".encode()).hexdigest()[:24]
     table = reusable_table(spark, "three-way-split", key,
-                           lambda: write_three_way_split_frame(spark, data_dir), ["split"])
+                           lambda: write_three_way_split_frame(spark, data_dir, ratings), ["split"])
     return table.select(*RATING_COLUMNS, "title", "genres", "split")
 
 
@@ -113,15 +113,23 @@ def validation_rmse(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.lit(model.mu).alias("mu"))
 
 
+FEEDS = {"ratings": "ratings", "panel": "panel_ratings"}
+
+
 def residual_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of the final model plus low-rank factors of its residuals, so
-    far as factors lower the error on held-out train rows."""
-    labelled = three_way_split(spark, data_dir)
-    train = labelled.where(F.col("split") == "train").select(*RATING_COLUMNS)
-    test = labelled.where(F.col("split") == "test").select("user_id", "film_id", "rating")
-    return predict_with_factors(train, films(spark, data_dir), test).agg(
-        rmse("rating", "prediction").alias("rmse"), F.count(F.lit(1)).cast("bigint").alias("n_rows")) \
-        .select(F.lit("4+factors").alias("model"), "rmse", "n_rows")
+    """(feed, model, n_rows, base_rmse, rmse): test RMSE of the final model alone and with
+    low-rank factors of its residuals, so far as those lower the error on held-out train
+    rows; among ordinary users and in the panel, whose members rate the same films densely."""
+    found = []
+    for feed, table in FEEDS.items():
+        labelled = three_way_split(spark, data_dir, table)
+        train = labelled.where(F.col("split") == "train").select(*RATING_COLUMNS)
+        test = labelled.where(F.col("split") == "test").select("user_id", "film_id", "rating")
+        found.append(predict_with_factors(train, films(spark, data_dir), test).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"), rmse("rating", "base_prediction").alias("base_rmse"),
+            rmse("rating", "prediction").alias("rmse"))
+            .select(F.lit(feed).alias("feed"), F.lit("4+factors").alias("model"), "n_rows", "base_rmse", "rmse"))
+    return union_all(found)
 
 
 STRATIFIED_SPLIT_SQL = ("WITH " + VALID_CTE + "," + split_ctes("s", "valid", 1, 0.1) +

@@ -30,6 +30,7 @@ LINES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
+    "panel_ratings": RATINGS_SCHEMA,
     "films": FILMS_SCHEMA,
     "rating_lines": LINES_SCHEMA,
     "film_lines": LINES_SCHEMA,
@@ -41,7 +42,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``ratings``, ``films``, ``rating_lines``, ``film_lines``."""
+    """Read one of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
