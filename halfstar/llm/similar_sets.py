@@ -8,14 +8,12 @@ documents then agree in at least ``1 + spare`` whole blocks, whatever they conta
 block is known by the exclusive or of a random number for each of its set bits, so the
 wide sketch is never stored.
 
-Because of the spare blocks every document may pass over its ``spare`` worst ones, in
-any order that is the same for all, and still meets its partners:
-
-1. Empty blocks and then the first ones are left out. Documents that meet no other
-   document in the rest are done; in most corpora these are the majority.
-2. The others leave out the blocks that most documents have. This drops documents that
-   only share a common passage.
-   It is done once with coarse and once with fine blocks, which fewer documents share.
+The spare blocks keep documents out that only share a common passage:
+
+1. A document that has no more than ``spare`` blocks in common with others, empty ones
+   included, has no partner. In most corpora this settles the majority.
+2. The others are cut into finer blocks. There every document may pass over its ``spare``
+   most common ones and still meets its partners in the rest.
 3. Documents that still meet are compared shingle by shingle. A list of documents with
    a common block isn't turned into all its pairs: each document is first compared with
    one leader, and only what is then still apart from the rest of a list is compared with
@@ -134,38 +132,55 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def meeting_sets(docs: DataFrame, min_percent: int) -> DataFrame:
-    """(mark) of the sets that share a block with a different set; ``mark`` is the start of a set's digest."""
+    """(mark) of the sets that have enough blocks in common with other sets to have a
+    partner; ``mark`` is the start of a set's digest."""
+    names = ["key", "mark", "spare"]
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:
-            keys, marks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            rows = [np.zeros((3, 0), np.int64)]
             for text in b.column(0).to_pylist():
                 tokens = shingles(text, hashes)
                 mark = np.frombuffer(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()[:8], ">i8")[0]
-                for _, spare, found in blocks(tokens, min_percent):
-                    keys.append(found[spare:])
-                    marks.append(np.full(len(found) - spare, mark))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(marks))], ["key", "mark"])
+                for group, spare, found in blocks(tokens, min_percent):
+                    # the last byte tells a document's sketches apart
+                    keys = (found & np.uint64((1 << 64) - 256) | np.uint64(group % 256)).view(np.int64)
+                    rows.append(np.stack((keys, np.full(len(keys), mark), np.full(len(keys), spare))))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(rows, axis=1))), names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, mark = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for b in batches:
-            key = np.concatenate((key[-1:], b.column(0).to_numpy()))
-            mark = np.concatenate((mark[-1:], b.column(1).to_numpy()))
-            # sorted by key and mark: a different neighbour with the same key is enough
-            at = np.flatnonzero((key[1:] == key[:-1]) & (mark[1:] != mark[:-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate((mark[at], mark[at + 1]))))], ["mark"])
-    posted = docs.select(text_or_empty().alias("text")).mapInArrow(post, "key long, mark long")
-    return (posted.repartition("key").sortWithinPartitions("key", "mark").mapInArrow(meet, "mark long").distinct())
+        before, rows = None, np.zeros((3, 0), np.int64)
 
-
-def block_lists(sets: DataFrame, min_percent: int, fine: bool) -> DataFrame:
+        def shared(rows: np.ndarray, after: int | None) -> pa.RecordBatch:
+            """The rows whose neighbour has the same key."""
+            same = rows[0, 1:] == rows[0, :-1]
+            chosen = np.append(same, rows[0, -1] == after) | np.insert(same, 0, rows[0, 0] == before)
+            return pa.RecordBatch.from_arrays(list(map(pa.array, rows[:, chosen])), names)
+        for b in batches:
+            rows = np.concatenate((rows, np.stack([c.to_numpy() for c in b.columns])), axis=1)
+            # sorted by key and mark: copies of a set lie side by side and count once
+            new = np.any(rows[:2, 1:] != rows[:2, :-1], axis=0)
+            rows = rows[:, np.insert(new, 0, True)] if rows.shape[1] else rows
+            if rows.shape[1] > 1:
+                yield shared(rows[:, :-1], int(rows[0, -1]))
+                before, rows = int(rows[0, -2]), rows[:, -1:]
+        if rows.shape[1]:
+            yield shared(rows, None)
+    kinds = ", ".join(f"{c} long" for c in names)
+    return (docs.select(text_or_empty().alias("text")).mapInArrow(post, kinds)
+            .repartition("key").sortWithinPartitions("key", "mark").mapInArrow(meet, kinds)
+            .groupBy("mark", F.col("key").bitwiseAND(F.lit(255)).alias("group"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("spare").alias("spare")).where("n > spare").select("mark").distinct())
+
+
+def block_lists(sets: DataFrame, min_percent: int) -> DataFrame:
     """(node, keys): the blocks that a set has in common with others, without its most common ones."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ends, hashes = b.column(1).offsets.to_numpy(), b.column(1).values.to_numpy().view(np.uint64)
             rows = [(node, group, spare, keys) for node, start, end in zip(b.column(0).to_pylist(), ends, ends[1:])
-                    for group, spare, keys in blocks(hashes[start:end], min_percent, fine)]
+                    for group, spare, keys in blocks(hashes[start:end], min_percent, fine=True)]
             if rows:
                 node, group, spare, keys = zip(*rows)
                 sizes = [len(k) for k in keys]
@@ -269,9 +284,7 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFr
     meeting = materialize(distinct.withColumn("mark", mark).join(meeting_sets(docs, min_percent), "mark")
                           .select("node", F.col("low.row_key").alias("row_key"), F.col("low.doc_id").alias("id")), "meeting")
     sets = materialize(with_tokens(docs, meeting), "tokens")
-    candidates = block_lists(sets, min_percent, fine=False).select("node")
-    lists = block_lists(sets.join(candidates, "node"), min_percent, fine=True)
-    roots = set_links(lists, sets, min_percent)
+    roots = set_links(block_lists(sets, min_percent), sets, min_percent)
     classes = distinct.select("digest", "node", "low")
     if roots is not None:
         linked = classes.join(roots, "node").groupBy("root").agg(F.min("low").alias("best"))

@@ -63,8 +63,9 @@ def test_odd_and_empty_tables(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("fine", [False, True])
 @pytest.mark.parametrize("n", [4, 5, 7, 12, 30, 100, 333])
-def test_linked_sets_always_agree_in_blocks_that_both_post(n):
+def test_linked_sets_share_more_blocks_than_they_may_pass_over(n, fine):
     rng = np.random.default_rng(n)
     for _ in range(300):
         union = rng.integers(0, 1 << 63, n, np.uint64)
@@ -74,9 +75,8 @@ def test_linked_sets_always_agree_in_blocks_that_both_post(n):
         b = np.concatenate((union[differ:], union[:differ][~mine]))
         if len(a) == len(b) == n:
             continue
-        # the first blocks are passed over, as when documents are first brought together
-        posted = [{int(k) for _, spare, keys in blocks(x, 80) for k in keys[spare:]} for x in (a, b)]
-        assert posted[0] & posted[1]
+        mine, other = ({group: (spare, set(keys.tolist())) for group, spare, keys in blocks(x, 80, fine)} for x in (a, b))
+        assert any(len(keys & other[g][1]) > max(spare, other[g][0]) for g, (spare, keys) in mine.items() if g in other)
 
 
 def test_bands_cover_every_possible_partner():
