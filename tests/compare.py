@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 
-TABLES = ["ratings", "films", "rating_lines", "film_lines"]
+TABLES = ["ratings", "films", "rating_lines", "film_lines", "panel_ratings"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{data_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
