@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 from re import _constants as op  # names of the items of a parsed pattern
 from re import _parser as parser
 
@@ -107,6 +108,11 @@ class Automaton:
     accepts: np.ndarray
     dead: int | None
 
+    @cached_property
+    def lists(self) -> tuple[list[list[int]], list[int]]:
+        """``steps`` and ``accepts`` as plain lists, which single steps read faster."""
+        return self.steps.tolist(), self.accepts.tolist()
+
 
 def _minimise(steps: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merges states that no input tells apart, by refining their classes."""

@@ -7,7 +7,8 @@ automaton, which starts at a fixed byte, yields the exact span.
 
 The bytes of many texts advance together: some bytes, such as a line end or a
 letter outside ASCII, lead back to the start from every state, so texts fall
-into independent stretches that are scanned side by side as arrays.
+into independent stretches that are scanned side by side as arrays. The few longest
+stretches are read one by one instead, as arrays gain nothing there.
 """
 
 from __future__ import annotations
@@ -53,16 +54,19 @@ MORE_RULES = (
 
 # Bytes scanned side by side at once; bounds the memory of a scan.
 BLOCK_BYTES = 4 << 20
+# One array step costs about as much as this many single steps.
+FEW = 32
 
 
 def longest(automaton: Automaton, data: bytes, at: int) -> int | None:
     """End of the longest match that begins at ``at``."""
-    state, end = 0, at if automaton.accepts[0] else None
+    steps, accepts = automaton.lists
+    state, end = 0, at if accepts[0] else None
     for i in range(at, len(data)):
-        state = automaton.steps[state, data[i]]
+        state = steps[state][data[i]]
         if state == automaton.dead:
             break
-        if automaton.accepts[state]:
+        if accepts[state]:
             end = i + 1
     return end
 
@@ -90,7 +94,8 @@ class Scanner:
         lengths = np.concatenate((stops, [len(data)])) - starts
         order = np.argsort(-lengths, kind="stable")
         order = order[:np.count_nonzero(lengths)]
-        starts, lengths = starts[order], lengths[order]
+        singly = [hit for k in order[:FEW].tolist() for hit in self._walk(data, int(starts[k]), int(starts[k] + lengths[k]))]
+        starts, lengths = starts[order[FEW:]], lengths[order[FEW:]]
         # how many stretches are still being read at each step
         active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
         state = np.zeros(len(starts), np.int64)
@@ -101,7 +106,23 @@ class Scanner:
             state[:n] = now
             found[:n] |= accepts[now]
         at = np.flatnonzero(found)
-        return list(zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist(), found[at].tolist()))
+        return singly + list(zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist(), found[at].tolist()))
+
+    def _walk(self, data: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+        """The hits of one stretch, cut wherever no match is under way."""
+        steps, accepts = self.whole.lists
+        state, begin, found = 0, start, 0
+        for i, byte in enumerate(data[start:end].tobytes(), start + 1):
+            state = steps[state][byte]
+            if state:
+                found |= accepts[state]
+            else:
+                if found:
+                    yield begin, i, found
+                    found = 0
+                begin = i
+        if found:
+            yield begin, end, found
 
     def spans(self, part: bytes, rule: int) -> Iterator[tuple[int, int]]:
         """Leftmost, longest, non-overlapping matches of one rule."""
