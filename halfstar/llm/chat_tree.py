@@ -7,9 +7,10 @@ node and to the nodes on the way to the root, which every node lists as interval
 of the line. Position ids continue from parent to child, so a model sees
 each conversation exactly as if it stood alone.
 
-A node is named by the digests of its turns from the root on. Sorting by that name
-is the depth-first order, so no branch, however popular its first turn, has to be
-walked in one task.
+A node is named by the branches taken on the way from the root to it. Sorting by
+that name, then by depth, is the depth-first order, so no branch, however popular its
+first turn, has to be walked in one task. Turns without an alternative add nothing to
+the name, so names stay short in long conversations.
 
 Turns are marked by control strings. The same strings inside a text are escaped
 with a backslash, which ``unescape`` takes back.
@@ -69,7 +70,7 @@ def conversation_turns(conversations: DataFrame) -> DataFrame:
 def turn_nodes(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per turn of a conversation: the node it belongs to, the node's tokens,
     which of them are learned, and the position of its first token."""
-    names = ["conv_id", "node", "path", "role", "first_position", "n_tokens", "learn_from", "learn_to", "ids"]
+    names = ["conv_id", "node", "parent", "role", "first_position", "n_tokens", "learn_from", "learn_to", "ids"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
@@ -77,26 +78,55 @@ def turn_nodes(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
         for b in batches:
             rows = []
             for conv_id, turns in zip(*(c.to_pylist() for c in b.columns)):
-                path, position = b"", 0
+                parent, position = b"", 0
                 for turn in turns:
                     role, text = turn["role"], turn["text"]
                     # each digest covers all turns up to here
-                    path += hashlib.blake2b(b"%s%d:%s%s" % (path[-DIGEST_BYTES:], len(role), role.encode(), text.encode()),
-                                            digest_size=DIGEST_BYTES).digest()
+                    node = hashlib.blake2b(b"%s%d:%s%s" % (parent, len(role), role.encode(), text.encode()),
+                                           digest_size=DIGEST_BYTES).digest()
                     head, body, tail = encode(START + escape(role) + MIDDLE), encode(escape(text)), encode(END)
                     ids = np.array(head + body + tail, kind)
                     learned = len(body) if role == LEARNED_ROLE else 0
-                    rows.append((conv_id, path[-DIGEST_BYTES:], path, role, position, len(ids), len(head), len(head) + learned, ids.tobytes()))
+                    rows.append((conv_id, node, parent, role, position, len(ids), len(head), len(head) + learned, ids.tobytes()))
+                    parent = node
                     position += len(ids)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k in ("node", "path", "ids") else pa.string() if k == "role" else pa.int64())
+                    [pa.array(c, pa.binary() if k in ("node", "parent", "ids") else pa.string() if k == "role" else pa.int64())
                      for k, c in zip(names, zip(*rows))], names)
     return conversation_turns(conversations).mapInArrow(
-        build, "conv_id long, node binary, path binary, role string, first_position long, n_tokens long, learn_from long, "
+        build, "conv_id long, node binary, parent binary, role string, first_position long, n_tokens long, learn_from long, "
                "learn_to long, ids binary")
 
 
+def branch_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node on a conversation's way, the nodes up to it that have siblings."""
+    for b in batches:
+        rows = []
+        for way in b.column(0).to_pylist():
+            name = b""
+            for step in way:
+                if step["has_siblings"]:
+                    name += step["node"]
+                rows.append((step["node"], name, step["first_position"], step["n_tokens"]))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.binary(), pa.int64(), pa.int64()))],
+                ["node", "name", "first_position", "n_tokens"])
+
+
+def named_nodes(turns: DataFrame) -> DataFrame:
+    """(node, name, first_position, n_tokens), one row per node; sorted by name and
+    position the nodes are in depth-first order."""
+    nodes = turns.groupBy("node").agg(F.min("parent").alias("parent"))
+    siblings = nodes.groupBy("parent").agg((F.count(F.lit(1)) > 1).alias("has_siblings"))
+    steps = turns.select("conv_id", "node", "first_position", "n_tokens").join(nodes.join(siblings, "parent").drop("parent"), "node")
+    ways = steps.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_position", "node", "n_tokens", "has_siblings"))).alias("way"))
+    return ways.select("way").mapInArrow(
+        branch_names, "node binary, name binary, first_position long, n_tokens long").dropDuplicates(["node"])
+
+
 def ancestor_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node on a conversation's way, the intervals of the nodes before it.
     Neighbouring intervals become one, so a long conversation stays short."""
@@ -130,15 +160,15 @@ def prefix_tree(conversations: DataFrame, tokenizer_path: str) -> tuple[DataFram
     """
     turns = materialize(turn_nodes(conversations, tokenizer_path), "turns")
     # places and intervals are worked out on narrow rows; the tokens move once
-    sizes = turns.groupBy("node").agg(F.min("path").alias("path"), F.max("n_tokens").alias("n_tokens"))
-    places = materialize(running_totals(sizes, [F.col("path")], "n_tokens", "start", "tree-order"), "places")
+    order = [F.col("name"), F.col("first_position")]
+    places = materialize(running_totals(named_nodes(turns), order, "n_tokens", "start", "tree-order"), "places")
     spots = places.select("node", "start", (F.col("start") + F.col("n_tokens")).alias("end"))
     ways = turns.select("conv_id", "node", "first_position").join(spots, "node").groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("first_position", "node", "start", "end"))).alias("way"))
     intervals = ways.select("way").mapInArrow(
         ancestor_intervals, "node binary, start long, ancestors array<struct<start: long, end: long>>").dropDuplicates(["node"])
     # equal nodes have equal tokens; partial aggregation keeps one row per node and task
-    tree = turns.drop("conv_id", "path").dropDuplicates(["node"]).join(intervals, "node")
+    tree = turns.drop("conv_id", "parent").dropDuplicates(["node"]).join(intervals, "node")
     return tree, turns.select("conv_id", "node")
 
 
