@@ -6,8 +6,10 @@ repetition. An isolation forest judges the rest: random splits of the statistics
 separate unusual texts after few steps, so a short mean path marks an anomaly. The
 path length below which a text is rejected comes from labelled rows.
 
-The forest and its threshold are fitted on at most ``FIT_ROWS`` labelled rows;
-every text of the table is then judged by itself, in one pass.
+The forest and its threshold are fitted on all labelled rows. Their statistics are
+rounded, so many rows are equal, and one pass over the texts counts them into a
+table of different points; trees are grown on those counts. In a second pass every
+text is judged by itself.
 """
 
 from __future__ import annotations
@@ -21,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import BLANKS, labelled_sample, read_parquet, text_or_empty
+from halfstar.llm.common import BLANKS, read_parquet, text_or_empty
 
-FIT_ROWS = 20_000
 N_TREES = 200
-TREE_ROWS = 1024
+TREE_DEPTH = 10
 STEADY = 200
 STEPS = np.array([1, 0.05, 0.05, 0.05])
 
@@ -38,6 +39,7 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = b"!?;:()[]{}=/\\@^~_`\"'"
 LINE_BLANKS = BLANKS.replace("\n", "").encode()
 
+POINT = ["word_length", "symbols", "capitals", "marks"]
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines"]
 
 
@@ -102,10 +104,10 @@ class IsolationForest:
     threshold: float = np.inf
 
     @classmethod
-    def fit(cls, points: np.ndarray, seed: int = 7, n_trees: int = N_TREES, rows: int = TREE_ROWS) -> IsolationForest:
+    def fit(cls, points: np.ndarray, rows: np.ndarray, seed: int = 7, n_trees: int = N_TREES,
+            most_depth: int = TREE_DEPTH) -> IsolationForest:
+        """Grown on ``points``, each standing for so many ``rows``."""
         rng = np.random.default_rng(seed)
-        rows = min(rows, len(points))
-        limit = int(np.ceil(np.log2(max(rows, 2))))
         column, cut, child, path, roots = [], [], [], [], []
 
         def node() -> int:
@@ -114,25 +116,25 @@ class IsolationForest:
             child[-1] = len(child) - 1
             return len(child) - 1
 
-        def grow(at: int, part: np.ndarray, depth: int) -> None:
+        def grow(at: int, part: np.ndarray, n: np.ndarray, depth: int) -> None:
             low, high = part.min(axis=0), part.max(axis=0)
             open_ = np.flatnonzero(high > low)
-            if depth == limit or len(part) < 2 or not len(open_):
-                path[at], cut[at] = depth + float(mean_path(len(part))), np.inf
+            if depth == most_depth or not len(open_):
+                path[at], cut[at] = depth + float(mean_path(n.sum())), np.inf
                 return
             column[at] = int(rng.choice(open_))
             cut[at] = rng.uniform(low[column[at]], high[column[at]])
             left = part[:, column[at]] <= cut[at]
             child[at] = node()
             node()
-            grow(child[at], part[left], depth + 1)
-            grow(child[at] + 1, part[~left], depth + 1)
+            grow(child[at], part[left], n[left], depth + 1)
+            grow(child[at] + 1, part[~left], n[~left], depth + 1)
 
-        for _ in range(n_trees if rows else 0):
+        for _ in range(n_trees if len(points) else 0):
             roots.append(node())
-            grow(roots[-1], points[rng.choice(len(points), rows, replace=False)], 0)
+            grow(roots[-1], points, rows, 0)
         return cls(np.array(column, np.int32), np.array(cut), np.array(child, np.int32), np.array(path),
-                   np.array(roots, np.int32), limit, max(float(mean_path(rows)), 1.0))
+                   np.array(roots, np.int32), most_depth, max(float(mean_path(rows.sum())), 1.0))
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Anomaly score, 0 to 1: higher for shorter mean paths."""
@@ -149,22 +151,22 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.roots) / self.scale)
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
+def best_threshold(scores: np.ndarray, good: np.ndarray, poor: np.ndarray) -> float:
     """The score that best tells labelled rows apart: the share of good rows
-    kept plus the share of poor rows rejected is highest there."""
-    if not good.any() or good.all():
+    kept plus the share of poor rows rejected is highest there. ``good`` and
+    ``poor`` are numbers of rows per score."""
+    if not good.any() or not poor.any():
         return np.inf
     order = np.argsort(scores, kind="stable")
-    ranked, is_good = scores[order], good[order]
-    gain = np.cumsum(is_good) / good.sum() - np.cumsum(~is_good) / (~good).sum()
+    ranked = scores[order]
+    gain = np.cumsum(good[order]) / good.sum() - np.cumsum(poor[order]) / poor.sum()
     gain[:-1][ranked[1:] == ranked[:-1]] = -1
     at = int(np.argmax(gain))
     return float((ranked[at] + ranked[at + 1]) / 2) if at + 1 < len(ranked) else np.inf
 
 
-def text_statistics(docs: DataFrame, forest: IsolationForest | None = None, extra: str = "") -> DataFrame:
-    """(doc_id, statistics, base_failed, score, kept) per row of ``docs``;
-    ``extra`` names an int column to carry along."""
+def text_statistics(docs: DataFrame, forest: IsolationForest | None = None) -> DataFrame:
+    """(doc_id, statistics, base_failed, score, kept) per row of ``docs``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             stats = np.array([statistics(t) for t in b.column(1).to_pylist()], np.int64).reshape(-1, len(STATISTICS))
@@ -172,23 +174,34 @@ def text_statistics(docs: DataFrame, forest: IsolationForest | None = None, extr
             score = forest.score(features(stats)) if forest else np.zeros(len(stats))
             kept = ~failed & (score <= forest.threshold if forest else True)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), *[pa.array(c) for c in stats.T], pa.array(failed), pa.array(score), pa.array(kept),
-                 *b.columns[2:]], ["doc_id", *STATISTICS, "base_failed", "score", "kept", *([extra] if extra else [])])
+                [b.column(0), *[pa.array(c) for c in stats.T], pa.array(failed), pa.array(score), pa.array(kept)],
+                ["doc_id", *STATISTICS, "base_failed", "score", "kept"])
     schema = ("doc_id long, " + ", ".join(f"{c} long" for c in STATISTICS)
-              + ", base_failed boolean, score double, kept boolean" + (f", {extra} int" if extra else ""))
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
-                       *([extra] if extra else [])).mapInArrow(add, schema)
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> IsolationForest:
-    """Fits the forest and its threshold on the labelled rows that pass the
-    fixed rules; at most ``most`` rows are used. Without labels of both kinds
-    nothing is rejected."""
-    rows = text_statistics(labelled_sample(docs, labels, "quality", most), extra="label").orderBy("doc_id").toPandas()
-    rows = rows[~rows["base_failed"]]
-    points, good = features(rows[STATISTICS].to_numpy().reshape(-1, len(STATISTICS))), rows["label"].to_numpy() == 1
-    forest = IsolationForest.fit(points)
-    forest.threshold = best_threshold(forest.score(points), good)
+              + ", base_failed boolean, score double, kept boolean")
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(add, schema)
+
+
+def labelled_points(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(the columns of ``POINT``, good, poor): the different points among all labelled
+    rows that pass the fixed rules, and how many good and poor rows lie on each."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            stats = np.column_stack([c.to_numpy() for c in b.columns[1:]]).reshape(-1, len(STATISTICS))
+            yield pa.RecordBatch.from_arrays([b.column(0), *[pa.array(c) for c in features(stats).T]], ["doc_id", *POINT])
+    points = (text_statistics(docs).where(~F.col("base_failed")).select("doc_id", *STATISTICS)
+              .mapInArrow(place, "doc_id long, " + ", ".join(f"{c} double" for c in POINT)))
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label")).where("label IS NOT NULL")
+    return (points.join(known, "doc_id").groupBy(*POINT)
+            .agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") != 1).alias("poor")))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> IsolationForest:
+    """Fits the forest and its threshold on all labelled rows that pass the fixed
+    rules. Without labels of both kinds nothing is rejected."""
+    found = labelled_points(docs, labels).toPandas().sort_values(POINT)
+    points, good, poor = found[POINT].to_numpy(), found["good"].to_numpy(), found["poor"].to_numpy()
+    forest = IsolationForest.fit(points, good + poor)
+    forest.threshold = best_threshold(forest.score(points), good, poor)
     return forest
 
 
