@@ -1,5 +1,7 @@
 """Splitting hot keys changes the plan, never the result."""
 
+import re
+
 import pytest
 
 from halfstar.operators.model import AdditiveModel
@@ -71,3 +73,24 @@ def test_user_tag_curve_with_hot_users_split(spark, data_root):
         assert a.keys() == b.keys() and len(a) == 3
         for k in a:
             assert a[k][1] == b[k][1] and a[k][0] == pytest.approx(b[k][0], abs=1e-12)
+
+
+def test_fit_shuffles_ratings_by_user_only(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    users = AdditiveModel.fit(train_ratings(spark, d), films(spark, d)).users
+    plan = users._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert not [s for s in shuffles if "user_id" in s and "," in s]
+
+
+def test_model_fit_same_without_broadcast_films(spark, data_root, monkeypatch):
+    from halfstar.operators import model
+    d = f"{data_root}/sf0.001"
+    train = train_ratings(spark, d)
+    a = {r.user_id: r for r in AdditiveModel.fit(train, films(spark, d)).users.collect()}
+    monkeypatch.setattr(model, "BROADCAST_FILMS", 0)
+    b = {r.user_id: r for r in AdditiveModel.fit(train, films(spark, d)).users.collect()}
+    assert a.keys() == b.keys() and a
+    for k in a:
+        assert a[k].n_ratings == b[k].n_ratings and a[k].tag_effects.keys() == b[k].tag_effects.keys()
+        assert a[k].residual == pytest.approx(b[k].residual, abs=1e-12)
