@@ -72,17 +72,18 @@ def stratum_of(target: str, breaks: list[float]):
 
 def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
                  breaks: list[float], target: str, n_rows: int) -> DataFrame:
-    """Rows of ``df`` once per fold with ``fold`` and ``held``."""
+    """Rows of ``df`` once per fold with ``fold`` and ``held``. A row's buckets are
+    needed for counting and for labelling. With several folds they are written in
+    between, a few bytes per fold, so that each md5 is taken once."""
     digits = bucket_digits(n_rows)
     columns = df.columns
     folds = sorted(seeds)
-    fold_col = F.explode(F.array(*[F.lit(k) for k in folds])).alias("fold")
-    seed_of_fold = F.element_at(F.array(*[F.lit(seeds[k]) for k in folds]),
-                                F.array_position(F.array(*[F.lit(k) for k in folds]), F.col("fold")).cast("int"))
-    x = (df.select("*", fold_col)
-         .withColumn("_stratum", stratum_of(target, breaks))
-         .withColumn("_key", split_order_key(seed_of_fold))
-         .withColumn("_bucket", F.conv(F.substring("_key", 1, digits), 16, 10).cast("bigint")))
+    buckets = F.array(*[F.substring(split_order_key(seeds[k]), 1, digits) for k in folds])
+    rows = df.select("*", stratum_of(target, breaks).alias("_stratum"), buckets.alias("_buckets"))
+    if len(folds) > 1:
+        rows = materialize(rows, "fold-buckets")
+    x = (rows.select(*columns, "_stratum", F.posexplode("_buckets").alias("_place", "_bucket"))
+         .withColumn("fold", F.col("_place") + folds[0]).drop("_place"))
     counts = x.groupBy("fold", "_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("fold", "_stratum").orderBy("_bucket")
     cum = (counts.withColumn("_after", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -100,7 +101,8 @@ def _split_folds(df: DataFrame, seeds: dict[int, int], fraction: float,
     settled = (x.where(~at_boundary)
                .withColumn("held", F.coalesce(F.col("_bucket") < F.col("_bb"), F.lit(False)))
                .select(*columns, "fold", "held"))
-    return settled.unionByName(_rank_boundary(x.where(at_boundary), columns, target))
+    seed = F.element_at(F.array(*[F.lit(seeds[k]) for k in folds]), (F.col("fold") - folds[0] + 1).cast("int"))
+    return settled.unionByName(_rank_boundary(x.where(at_boundary).withColumn("_key", split_order_key(seed)), columns, target))
 
 
 def _rank_boundary(rows: DataFrame, columns: list[str], target: str) -> DataFrame:

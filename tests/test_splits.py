@@ -100,3 +100,15 @@ def test_row_repeated_thousands_of_times(spark, monkeypatch):
         assert out.count() == len(rows)
         got = sorted((tuple(r[:4]) for r in out.where("held").collect()), key=repr)
         assert got == _brute_force_held(rows, seed, fraction)
+
+
+def test_order_of_each_fold_is_hashed_once(spark):
+    df = spark.createDataFrame([(u, f, (u + f) % 10 / 2 + 0.5, u) for u in range(30) for f in range(20)],
+                               "user_id long, film_id long, rating double, ts long")
+    folds = splits.repeated_holdout(df, folds=3)
+    plan = folds._jdf.queryExecution().optimizedPlan().toString()
+    # only rows at the cut, which are ranked exactly, need the whole digest again
+    assert plan.count("md5(") == 1
+    for k in (1, 2, 3):
+        alone = splits.stratified_split(df, 200 + k, 0.2)
+        assert folds.where(f"fold = {k}").drop("fold").exceptAll(alone).count() == 0
