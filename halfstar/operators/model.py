@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import (HIGH, LOW, clamp, guard_side, guarded_residual, shrunk)
 from halfstar.operators.skew import (
-    ROWS_PER_TASK, gather_by_key, hot_from_counts, hot_keys, join_splitting_hot_keys,
+    ROWS_PER_TASK, gather_by_key, hot_from_counts, hot_keys, join_splitting_hot_keys, may_have_hot_keys,
 )
 from halfstar.operators.tags import items_with_tags, tag_sums_from_items, tags_with_means
 from halfstar.session import materialize
@@ -45,6 +46,8 @@ BROADCAST_FILMS = 1_000_000
 # 3 as 2 with A(u,i;Lt);                 4 as 3 with p(u;Li,Lt).
 # Models 1 to 4 are limited to the rating scale.
 MODELS = ["A", "B", "C", "1", "2", "3", "4"]
+# A(u,i;0) is made of a user's raw effects per genre, A(u,i;Lt) of the shrunk ones.
+GENRE_EFFECTS = ("raw_effect", "effect")
 
 
 def mean_tag_effect(tags: str | Column, effects: str | Column, field: str) -> Column:
@@ -112,7 +115,12 @@ def fit_parts(train: DataFrame, films: DataFrame, item_penalty: float = ITEM_PEN
     means = tag_sums_from_items(items)
     hot_films = hot_from_counts(sums, ["film_id"], "n_ratings", rows_per_task)
     # All that follows is per user. So the ratings are shuffled by user once, while they are still narrow.
-    hot_users = hot_keys(t, ["user_id"], rows_per_task) if n > rows_per_task else None
+    # No key is null any more: the sums above read every row. Said here for all uses, else
+    # Spark adds it to some of them, takes these for other rows and shuffles the ratings again.
+    t = t.where("user_id IS NOT NULL AND film_id IS NOT NULL")
+    hot_users = None
+    if n > rows_per_task and may_have_hot_keys(t, ["user_id"], rows_per_task):
+        hot_users = hot_keys(t, ["user_id"], rows_per_task)
     if hot_users is not None and hot_users.isEmpty():
         hot_users = None
     gather = (lambda rows: gather_by_key(rows, "user_id", n)) if hot_users is None else (lambda rows: rows)
@@ -206,6 +214,11 @@ class AdditiveModel:
         self.tag_means = tag_means
         self.user_tags = user_tags
 
+    @cached_property
+    def few_films(self) -> bool:
+        """Whether the table of films can be broadcast."""
+        return self.items.count() <= BROADCAST_FILMS
+
     # ------------------------------------------------------------------ fit
     @classmethod
     def fit(cls, train: DataFrame, films: DataFrame, item_penalty: float = ITEM_PENALTY,
@@ -222,17 +235,23 @@ class AdditiveModel:
                    parts.tag_means, parts.user_tags)
 
     # -------------------------------------------------------------- scoring
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, genre_effects: tuple[str, ...] = GENRE_EFFECTS) -> DataFrame:
         """Add the terms of every model and the seven predictions
         ``pred_A`` ... ``pred_4`` to rows carrying user_id and film_id.
-        Missing effects are 0; the row count is unchanged."""
+        Missing effects are 0; the row count is unchanged. A caller that reads
+        only predictions from raw or only from shrunk genre effects names these
+        in ``genre_effects``: the others are then not shuffled, and predictions
+        that need them are of no use."""
         items = self.items.select("film_id", F.col("raw_effect").alias("_b_raw"),
                                   F.col("effect").alias("_b"), F.col("tags").alias("_tags"))
         users = self.users.select("user_id", F.col("mean_rating").alias("_user_mean"),
                                   F.col("residual_raw").alias("_p_raw"), F.col("residual").alias("_p"),
-                                  F.col("tag_effects").alias("_tag_effects"))
+                                  self._kept_effects(genre_effects).alias("_tag_effects"))
         mu = F.lit(self.mu)
-        x = (rows.join(items, "film_id", "left").join(users, "user_id", "left")
+        # rows are shuffled by user while they are narrow, if films need no shuffle
+        met = (rows.join(users, "user_id", "left").join(F.broadcast(items), "film_id", "left") if self.few_films
+               else rows.join(items, "film_id", "left").join(users, "user_id", "left"))
+        x = (met
              .withColumn("_film_seen", F.col("_b").isNotNull())
              .withColumn("_user_seen", F.col("_user_mean").isNotNull())
              .withColumn("_b_raw", F.coalesce("_b_raw", F.lit(0.0)))
@@ -257,6 +276,14 @@ class AdditiveModel:
             "pred_4": clamp("unclamped_4", lo, hi),
         })
 
+    @staticmethod
+    def _kept_effects(kept: tuple[str, ...]) -> Column:
+        """The users' genre effects, null where they are not in ``kept``."""
+        if set(kept) == set(GENRE_EFFECTS):
+            return F.col("tag_effects")
+        return F.transform_values("tag_effects", lambda _, e: F.struct(*[
+            (e.getField(f) if f in kept else F.lit(None).cast("double")).alias(f) for f in GENRE_EFFECTS]))
+
     def predict(self, rows: DataFrame, model: str = "4", keep: list[str] | None = None) -> DataFrame:
         """Rows with one model's ``prediction``. The three simplest models join
         only the table they need, if any."""
@@ -271,7 +298,8 @@ class AdditiveModel:
         if model == "C":
             means = self.users.select("user_id", F.col("mean_rating").alias("_mean"))
             return rows.join(means, "user_id", "left").select(*keep, F.coalesce("_mean", mu).alias("prediction"))
-        return self.score(rows).select(*keep, F.col(f"pred_{model}").alias("prediction"))
+        effects = ("raw_effect",) if model in ("1", "2") else ("effect",)
+        return self.score(rows, effects).select(*keep, F.col(f"pred_{model}").alias("prediction"))
 
     def explain(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """One row per scored row and genre occurrence of its film (as known

@@ -22,6 +22,7 @@ ROWS_PER_TASK = 2_000_000
 
 # Rows that a task should hold when they are gathered by a key.
 GATHERED_ROWS = 500_000
+KEY_GROUPS = 4096
 
 
 def gather_by_key(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -38,6 +39,13 @@ def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK
     return hot_from_counts(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n", rows_per_task)
 
 
+def may_have_hot_keys(big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """False if surely no key has more than ``rows_per_task`` rows. Groups of keys are counted,
+    a few thousand numbers per task, where ``hot_keys`` shuffles a count for every key."""
+    groups = big.groupBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))).agg(F.count(F.lit(1)).alias("_n"))
+    return not groups.where(F.col("_n") > rows_per_task).isEmpty()
+
+
 def hot_from_counts(counts: DataFrame, keys: list[str], count: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``hot_keys`` from a table that already has each key's number of rows."""
     return (counts.where(F.col(count) > rows_per_task)

@@ -12,7 +12,7 @@ from halfstar.operators.model import ITEM_PENALTY, MODELS, TAG_PENALTY, Additive
 from halfstar.operators.profiles import BANDS, activity_band_of, user_activity
 from halfstar.plans.common import (MODEL_CTES, SCORED_CTES, films, labelled_rows, model_rmse_sql, new_rating_rows,
                                    prediction_sql, train_ratings)
-from halfstar.session import input_fingerprint, reusable_folder, run_folder
+from halfstar.session import input_fingerprint, materialize, reusable_folder, run_folder
 from halfstar.sources.tables import table_path
 
 LINE_COLUMNS = ["file_name", "line_no", "user_id", "film_id", "rating"]
@@ -151,7 +151,8 @@ def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model error by the rater's training activity band."""
     train = train_ratings(spark, data_dir)
     scored = fitted_model(spark, data_dir).predict(new_rating_rows(spark, data_dir), "4", ["user_id", "rating"])
-    activity = user_activity(train)
+    # read for the quartiles and for the bands
+    activity = materialize(user_activity(train).select("user_id", "c"), "activity")
     bands = activity_band_of(activity).select("user_id", "band")
     labels = BANDS + ["Unseen"]
     stats = (scored.join(bands, "user_id", "left")

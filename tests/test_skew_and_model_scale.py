@@ -5,7 +5,7 @@ import re
 import pytest
 
 from halfstar.operators.model import AdditiveModel
-from halfstar.operators.skew import hot_keys, join_splitting_hot_keys
+from halfstar.operators.skew import hot_keys, join_splitting_hot_keys, may_have_hot_keys
 from halfstar.plans.common import films, train_ratings
 
 
@@ -94,3 +94,34 @@ def test_model_fit_same_without_broadcast_films(spark, data_root, monkeypatch):
     for k in a:
         assert a[k].n_ratings == b[k].n_ratings and a[k].tag_effects.keys() == b[k].tag_effects.keys()
         assert a[k].residual == pytest.approx(b[k].residual, abs=1e-12)
+
+
+def test_groups_of_keys_tell_whether_a_key_may_be_hot(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 AS k")
+    assert not may_have_hot_keys(rows, ["k"], rows_per_task=100)
+    assert may_have_hot_keys(rows.union(spark.range(101).selectExpr("7L AS k")), ["k"], rows_per_task=100)
+
+
+def test_fit_shuffles_ratings_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    users = AdditiveModel.fit(train_ratings(spark, d), films(spark, d)).users
+    users.write.format("noop").mode("overwrite").save()
+    frame = users.select("user_id", "residual")
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_user = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(by_user) == 2 and sum("ReusedExchange" in line for line in plan.splitlines()) >= 1
+
+
+def test_scored_rows_are_shuffled_without_films(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    train = train_ratings(spark, d)
+    model = AdditiveModel.fit(train, films(spark, d))
+    rows = train.select("user_id", "film_id", "rating")
+    for name in ("1", "2", "3", "4"):
+        a = {(r.user_id, r.film_id, r.rating): r.prediction for r in model.predict(rows, name).collect()}
+        b = {(r.user_id, r.film_id, r.rating): r[3] for r in model.score(rows).select(*rows.columns, f"pred_{name}").collect()}
+        assert a and a == pytest.approx(b, abs=1e-12)
+    model.few_films = False
+    c = {(r.user_id, r.film_id, r.rating): r.prediction for r in model.predict(rows, "4").collect()}
+    assert c == pytest.approx(a, abs=1e-12)
