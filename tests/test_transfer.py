@@ -2,8 +2,12 @@
 
 import os
 
-from halfstar.plans.common import EFFECT_CTES, THREE_WAY_CTES, VALID_CTE, model_rmse_sql, score_ctes
+import pytest
+
+from halfstar.operators.model import AdditiveModel
+from halfstar.plans.common import EFFECT_CTES, THREE_WAY_CTES, VALID_CTE, films, model_rmse_sql, score_ctes, train_ratings
 from halfstar.plans.transfer import subset_models, yearly_backtest
+from halfstar.session import bucketed
 from tests.compare import duck_rows
 
 
@@ -42,3 +46,15 @@ def test_subsets_are_fitted_alone_and_with_all(spark, data_root):
     parts = [r for (s, m), r in rows.items() if m == "4" and s != "all"]
     assert whole.n_rows == sum(r.n_rows for r in parts) and whole.n_train == sum(r.n_train for r in parts)
     assert abs(whole.subset_rmse ** 2 * whole.n_rows - sum(r.subset_rmse ** 2 * r.n_rows for r in parts)) < 1e-6
+
+
+def test_fit_on_buckets_of_users_shuffles_no_ratings(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    train, catalogue = train_ratings(spark, folder), films(spark, folder)
+    expected = {r.user_id: r.residual for r in AdditiveModel.fit(train, catalogue).users.collect()}
+    with bucketed(train, "user_id", 4, "ratings_of_users") as rated:
+        name = rated.inputFiles()[0]
+        users = AdditiveModel.fit(rated, catalogue, in_buckets=True).users
+        assert "hashpartitioning(user_id" not in users._jdf.queryExecution().executedPlan().toString()
+        assert {r.user_id: r.residual for r in users.collect()} == pytest.approx(expected, abs=1e-12)
+    assert "ratings_of_users" in name and not [t for t in spark.catalog.listTables() if t.name.startswith("ratings_of_users")]
